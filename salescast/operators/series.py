@@ -24,14 +24,24 @@ MIN_PERIODS = 16
 SPLIT_ORDER = ("Train", "Validation", "Test")
 
 
-def with_month_rank(clean: DataFrame, keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
+def with_month_rank(
+    clean: DataFrame, keys: tuple[str, ...] = SERIES_KEYS, partitions: int | None = None
+) -> DataFrame:
     """Dated clean rows with ``_r`` (dense rank of the month in its series),
-    ``_n`` (distinct months of the series) and ``_origin`` (its first month)."""
+    ``_n`` (distinct months of the series) and ``_origin`` (its first month).
+
+    With ``partitions``, rows are hash-partitioned by series into exactly that
+    many partitions first; the windows (and a later per-series step on the
+    same keys) reuse that partitioning, and adaptive execution will not merge
+    it into fewer tasks -- wanted when each series is expensive downstream.
+    """
     ordered = Window.partitionBy(*keys).orderBy("Year_Month")
     whole = Window.partitionBy(*keys)
+    rows = dated(clean)
+    if partitions:
+        rows = rows.repartition(partitions, *keys)
     return (
-        dated(clean)
-        .withColumn("_r", F.dense_rank().over(ordered))
+        rows.withColumn("_r", F.dense_rank().over(ordered))
         .withColumn("_n", F.max("_r").over(whole))
         .withColumn("_origin", F.min("Year_Month").over(whole))
     )
@@ -56,11 +66,14 @@ def split_label(rank: F.Column, months: F.Column, train: int = 8, validation: in
 
 
 def chronological_split(
-    clean: DataFrame, keys: tuple[str, ...] = SERIES_KEYS, min_periods: int = MIN_PERIODS
+    clean: DataFrame,
+    keys: tuple[str, ...] = SERIES_KEYS,
+    min_periods: int = MIN_PERIODS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Rows of eligible series labelled ``Split`` by their month's position;
     rows of one month share a split.  Keeps ``_origin`` for time features."""
-    ranked = with_month_rank(clean, keys).where(F.col("_n") >= min_periods)
+    ranked = with_month_rank(clean, keys, partitions).where(F.col("_n") >= min_periods)
     return ranked.withColumn("Split", split_label(F.col("_r"), F.col("_n"))).drop("_r", "_n")
 
 

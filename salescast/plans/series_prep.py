@@ -98,9 +98,9 @@ FROM split GROUP BY 1, 2, 3
 """
 
 
-def splits_of(clean: DataFrame) -> DataFrame:
+def splits_of(clean: DataFrame, partitions: int | None = None) -> DataFrame:
     """Chronological split with per-series time features, the modelling input."""
-    return FE.time_features(S.chronological_split(clean))
+    return FE.time_features(S.chronological_split(clean, partitions=partitions))
 
 
 def eligible_series(spark: SparkSession, base_dir: str) -> DataFrame:
