@@ -95,17 +95,16 @@ def chart_data_best5(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.chart_data(pred, E.score_series(pred), 5)
 
 
-def write_forecasts(modelled: DataFrame, out_dir: str, grid: tuple = M.GRID) -> dict[str, str]:
-    """Fit the grid once and store under ``out_dir``: the raw fit output,
-    predictions (Parquet and a CSV sorted by Make, Body_Type, Year_Month),
-    the winning models, grid errors, fit status, the scoring summary (sorted
-    by MAE, then key) and chart data plus split bands for the five best
-    series.  Fails clearly when no series gets a prediction."""
-    spark = modelled.sparkSession
+def write_forecast_outputs(fitted: DataFrame, out_dir: str) -> dict[str, str]:
+    """Store, from a stored grid-fit output, under ``out_dir``: predictions
+    (Parquet and a CSV sorted by Make, Body_Type, Year_Month), the winning
+    models, grid errors, fit status, the scoring summary (sorted by MAE, then
+    key, one part) and, for the five best series, chart data (one folder per
+    chart) and split bands.  Fails clearly when no series got a prediction."""
+    spark = fitted.sparkSession
     paths = {
         name: posixpath.join(out_dir, name)
         for name in (
-            "fit_output",
             "predictions",
             "predictions_csv",
             "series_models",
@@ -116,8 +115,6 @@ def write_forecasts(modelled: DataFrame, out_dir: str, grid: tuple = M.GRID) ->
             "chart_bands",
         )
     }
-    save_table(M.fit_series_models(modelled, grid), paths["fit_output"])
-    fitted = spark.read.parquet(paths["fit_output"])
     pred = M.require_predictions(M.predictions(fitted))
     save_table(pred, paths["predictions"])
     pred = spark.read.parquet(paths["predictions"])
@@ -125,10 +122,19 @@ def write_forecasts(modelled: DataFrame, out_dir: str, grid: tuple = M.GRID) ->
     save_table(M.model_table(fitted), paths["series_models"])
     save_table(M.grid_evaluation(fitted), paths["grid_evaluation"])
     save_table(M.fit_status(fitted), paths["fit_status"])
-    scores = E.score_series(pred)
-    save_table(E.best_series(scores, None).coalesce(1), paths["scores"])
+    save_table(E.best_series(E.score_series(pred), None).coalesce(1), paths["scores"])
     scores = spark.read.parquet(paths["scores"])
     save_table(E.chart_data(pred, scores, 5), paths["chart_data"], partition_by=("slug",))
     best5 = E.best_series(scores, 5).select(*S.SERIES_KEYS)
     save_table(S.split_bands(S.select_series(pred, best5)), paths["chart_bands"])
     return paths
+
+
+def write_forecasts(modelled: DataFrame, out_dir: str, grid: tuple = M.GRID) -> dict[str, str]:
+    """Fit the grid once (stored as ``fit_output``) and write every forecast
+    output of ``write_forecast_outputs`` under ``out_dir``."""
+    spark = modelled.sparkSession
+    fit_path = posixpath.join(out_dir, "fit_output")
+    save_table(M.fit_series_models(modelled, grid), fit_path)
+    paths = write_forecast_outputs(spark.read.parquet(fit_path), out_dir)
+    return {"fit_output": fit_path, **paths}

@@ -3,7 +3,7 @@
 ``read_csv`` reads comma- or semicolon-separated text with a header, in UTF-8
 or, when the bytes are not valid UTF-8, ISO-8859-1.  Both the encoding and the
 delimiter are probed once per call with distributed scans; one call uses one
-dialect for all of its files.  ``write_csv`` overwrites a folder of CSV parts
+dialect for all of its files.  ``write_csv`` writes a new folder of CSV parts
 with a header, optionally globally sorted.
 """
 
@@ -99,12 +99,12 @@ def read_csv(
 
 
 def write_csv(df: DataFrame, path: str, order_by: tuple[str, ...] = ()) -> None:
-    """Overwrite ``path`` with CSV parts (header, double-quote escaping,
-    whitespace kept).  With ``order_by`` the parts are globally sorted: part
+    """Write CSV parts to the new folder ``path`` (header, double-quote
+    escaping, whitespace kept); an existing path is an error.  With ``order_by`` the parts are globally sorted: part
     files in name order hold ascending ranges."""
     out = df.orderBy(*order_by) if order_by else df
     (
-        out.write.mode("overwrite")
+        out.write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

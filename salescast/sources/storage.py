@@ -7,6 +7,7 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import logging
 import posixpath
 import uuid
 
@@ -15,21 +16,22 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+log = logging.getLogger(__name__)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir); a
-    session without one is refused, since a fallback to a local folder would
-    break on a cluster.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  A
+    session with neither falls back to a folder under the session's
+    warehouse directory, the place the cluster already shares for tables --
+    never a machine-local temporary folder.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set: point it at a folder shared by all executors"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = posixpath.join(warehouse, "_salescast_checkpoints")
+        log.warning("%s is not set; using %s", CHECKPOINT_DIR_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
@@ -41,8 +43,9 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def save_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Create or replace a Parquet table at ``path``."""
-    writer = df.write.mode("overwrite")
+    """Create a Parquet table at ``path``; an existing path is an error, so a
+    job never removes data it did not write in the same run."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -63,7 +66,7 @@ def materialize(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
     and survives executor loss (unlike cached or locally checkpointed data).
     """
     path = scratch_dir(spark, purpose)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -86,8 +89,9 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small text file atomically where the file system allows:
-    write a sibling temporary file, then rename it into place."""
+    """Write one new small text file atomically where the file system allows:
+    write a sibling temporary file, then rename it into place.  An existing
+    file at ``path`` is an error."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     final = jvm.org.apache.hadoop.fs.Path(path)
@@ -98,9 +102,7 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(final):
-        fs.delete(final, False)
-    if not fs.rename(tmp, final):
+    if fs.exists(final) or not fs.rename(tmp, final):
         raise OSError(f"could not commit {path}")
 
 

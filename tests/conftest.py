@@ -31,8 +31,8 @@ def spark():
             "spark.driver.memory": "6g",
         },
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="salescast-ckpt-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salescast-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
