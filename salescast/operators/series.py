@@ -165,3 +165,11 @@ def select_series(df: DataFrame, chosen: DataFrame, keys: tuple[str, ...] = SERI
 def filter_splits(df: DataFrame, splits: tuple[str, ...] = ("Validation", "Test")) -> DataFrame:
     """Rows whose ``Split`` is one of ``splits``."""
     return df.where(F.col("Split").isin(*splits))
+
+
+def union_splits(*frames: DataFrame) -> DataFrame:
+    """Stack split frames by column name, keeping duplicates."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out

@@ -15,9 +15,6 @@ from pyspark.sql.types import StringType, StructType
 
 from salescast.functions.text import NULL_TOKENS
 
-REPLACEMENT_CHAR = "�"
-
-
 def python_title(name: str) -> str:
     """Title-case a header name: a letter at the start or after a non-letter
     is upper case, other letters lower (``year_month`` -> ``Year_Month``)."""
@@ -43,13 +40,13 @@ def require_columns(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 
 def detect_encoding(spark: SparkSession, path: str) -> str:
-    """'UTF-8' unless some line fails to decode as UTF-8, then 'ISO-8859-1'.
+    """'UTF-8' unless some line is not valid UTF-8, then 'ISO-8859-1'.
 
-    ``spark.read.text`` decodes as UTF-8 and marks undecodable bytes with
-    U+FFFD; the probe is a distributed filter that stops at the first hit.
+    ``spark.read.text`` keeps each line's bytes as they are; the probe is a
+    distributed filter on their validity that stops at the first hit.
     """
     lines = spark.read.text(path)
-    bad = lines.where(F.col("value").contains(REPLACEMENT_CHAR)).limit(1).count()
+    bad = lines.where(~F.is_valid_utf8(F.col("value"))).limit(1).count()
     return "ISO-8859-1" if bad else "UTF-8"
 
 
