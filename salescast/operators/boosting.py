@@ -18,10 +18,10 @@ Friedman (2001), "Greedy Function Approximation: A Gradient Boosting Machine":
 Layout and speed: rows that share a feature vector are indistinguishable to
 a tree, so the kernel works on distinct vectors with row counts and residual
 sums.  Trees are stored in heap order (children of node ``i`` are ``2i+1``
-and ``2i+2``), so a whole level is grown with array operations, and several
-settings are grown in lockstep: for one tree level of every setting, the
-left-side counts and residual sums of every candidate threshold in every open
-node come from one matrix product.
+and ``2i+2``), so a whole level is grown with array operations; the settings
+of a series, and a batch of series, are grown in lockstep, and the left-side
+counts and residual sums of every candidate threshold in every open node come
+from cumulative sums over each feature's sorted order.
 """
 
 from __future__ import annotations
@@ -72,26 +72,10 @@ class BoostedTrees:
         return out + self.learning_rate * self.value[trees, node].sum(axis=0)
 
 
-def _candidates(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Global split candidates: for each feature, each distinct training value
-    but the largest, ordered by feature then value; plus the candidates x
-    points matrix of left-side membership."""
-    feats, vals = [], []
-    for f in range(x.shape[1]):
-        distinct = np.unique(x[:, f])
-        feats.append(np.full(len(distinct) - 1, f))
-        vals.append(distinct[:-1])
-    cand_f = np.concatenate(feats).astype(np.int64)
-    cand_v = np.concatenate(vals).astype(float)
-    member = (x[:, cand_f].T <= cand_v[:, None]).astype(float)
-    return cand_f, cand_v, member
-
-
-def fit_many(
-    x: np.ndarray, y: np.ndarray, settings: list[tuple[int, float, int]]
-) -> list[BoostedTrees]:
-    """Fit one model per (n_estimators, learning_rate, max_depth) setting on
-    the same rows, growing the settings' trees in lockstep."""
+def _prepare(x: np.ndarray, y: np.ndarray):
+    """Distinct points with row counts and target sums, and per feature the
+    points' sorted order and the sorted positions of each split candidate
+    (every distinct value but the largest, at its last occurrence)."""
     x = np.asarray(x, dtype=float)
     y = np.asarray(y, dtype=float)
     if x.ndim != 2 or x.shape[0] == 0:
@@ -103,98 +87,190 @@ def fit_many(
     m = len(points)
     counts = np.bincount(inverse, minlength=m).astype(float)
     sums = np.bincount(inverse, weights=y, minlength=m)
-    base = float(y.mean())
-    cand_f, cand_v, member = _candidates(points)
+    orders, positions, values = [], [], []
+    for f in range(points.shape[1]):
+        order = np.argsort(points[:, f], kind="stable")
+        sorted_vals = points[order, f]
+        last = np.flatnonzero(np.diff(sorted_vals) > 0)  # last index of each value but the largest
+        orders.append(order)
+        positions.append(last)
+        values.append(sorted_vals[last])
+    return points, counts, sums, float(y.mean()), orders, positions, values
+
+
+def fit_batch(
+    series: list[tuple[np.ndarray, np.ndarray]], settings: list[tuple[int, float, int]]
+) -> list[list[BoostedTrees]]:
+    """Fit every (n_estimators, learning_rate, max_depth) setting on every
+    series of ``series`` (pairs of rows ``x`` and targets ``y``).
+
+    Series are padded to a common number of points and grown together, and
+    the settings of a series are grown in lockstep, so one array operation
+    serves a whole tree level of every setting of every series.  For each
+    feature, left-side counts and sums of all candidates come from one
+    cumulative sum over the points in that feature's order.
+    """
+    prepared = [_prepare(x, y) for x, y in series]
+    n_b = len(prepared)
+    n_feat = prepared[0][0].shape[1]
+    m_max = max(p[0].shape[0] for p in prepared)
+    points = np.zeros((n_b, m_max, n_feat))
+    counts = np.zeros((n_b, m_max))
+    sums = np.zeros((n_b, m_max))
+    base = np.zeros(n_b)
+    orders = np.zeros((n_feat, n_b, m_max), dtype=np.int64)
+    cand_feat, cand_pos, cand_val, cand_ok = [], [], [], []
+    for f in range(n_feat):
+        t_f = max(len(p[5][f]) for p in prepared)
+        pos = np.zeros((n_b, t_f), dtype=np.int64)
+        val = np.zeros((n_b, t_f))
+        ok = np.zeros((n_b, t_f), dtype=bool)
+        for b, p in enumerate(prepared):
+            k = len(p[5][f])
+            pos[b, :k] = p[5][f]
+            val[b, :k] = p[6][f]
+            ok[b, :k] = True
+        cand_feat.append(np.full(t_f, f))
+        cand_pos.append(pos)
+        cand_val.append(val)
+        cand_ok.append(ok)
+    for b, p in enumerate(prepared):
+        m = p[0].shape[0]
+        points[b, :m] = p[0]
+        counts[b, :m] = p[1]
+        sums[b, :m] = p[2]
+        base[b] = p[3]
+        for f in range(n_feat):
+            # padded points (zero weight) sort after the real ones
+            orders[f, b] = np.concatenate([p[4][f], np.arange(m, m_max)])
+    feat_of = np.concatenate(cand_feat)
+    val_all = np.concatenate(cand_val, axis=1)
+    ok_all = np.concatenate(cand_ok, axis=1)
+    # Flat gather indices into a (column, series * point) layout.
+    row_base = (np.arange(n_b) * m_max)[:, None]
+    order_idx = [(row_base + orders[f]).ravel() for f in range(n_feat)]
+    # Features whose points are already in sorted order (time-like features,
+    # as points come sorted) need no gather; features sharing an order share
+    # one cumulative sum.
+    natural = np.arange(n_b * m_max)
+    order_key = []
+    for f in range(n_feat):
+        same = next((g for g in range(f) if np.array_equal(order_idx[g], order_idx[f])), f)
+        order_key.append(same)
+    identity = [np.array_equal(order_idx[f], natural) for f in range(n_feat)]
+    cand_idx = [(row_base + cand_pos[f]).ravel() for f in range(n_feat)]
+    t_sizes = [c.shape[1] for c in cand_pos]
 
     n_set = len(settings)
     n_est = np.array([int(s[0]) for s in settings])
     rates = np.array([float(s[1]) for s in settings])
     depths = np.array([int(s[2]) for s in settings])
     size = 2 ** (int(depths.max()) + 1) - 1
-    feature = np.full((n_set, int(n_est.max()), size), -1, dtype=np.int64)
-    threshold = np.zeros((n_set, int(n_est.max()), size))
-    value = np.zeros((n_set, int(n_est.max()), size))
-    fitted = np.full((n_set, m), base)
-    pts = np.arange(m)
+    n_max = int(n_est.max())
+    feature = np.full((n_set, n_b, n_max, size), -1, dtype=np.int64)
+    threshold = np.zeros((n_set, n_b, n_max, size))
+    value = np.zeros((n_set, n_b, n_max, size))
+    fitted = np.repeat(base[None, :, None], n_set, axis=0) * np.ones((n_set, n_b, m_max))
+    b_idx = np.arange(n_b)
 
-    for t in range(int(n_est.max())):
+    for t in range(n_max):
         active = np.flatnonzero(n_est > t)
         n_act = len(active)
-        resid = sums[None, :] - counts[None, :] * fitted[active]  # (a, m)
-        node = np.zeros((n_act, m), dtype=np.int64)
-        open_pt = np.ones((n_act, m), dtype=bool)
+        resid = sums[None] - counts[None] * fitted[active]  # (a, b, m)
+        node = np.zeros((n_act, n_b, m_max), dtype=np.int64)
+        open_pt = np.broadcast_to(counts[None] > 0, (n_act, n_b, m_max)).copy()
         act_depth = depths[active]
         for level in range(int(act_depth.max())):
             growing = act_depth > level
-            if not growing.any() or len(cand_f) == 0:
-                break
             width = 2**level
             first = width - 1
-            slot = np.cumsum(growing) - 1  # column block of each growing setting
+            slot = np.cumsum(growing) - 1
             q = int(growing.sum()) * width
-            live = open_pt & growing[:, None]
-            a_idx, p_idx = np.nonzero(live)
-            if len(a_idx) == 0:
+            live = open_pt & growing[:, None, None]
+            a_i, bb, pp = np.nonzero(live)
+            if len(a_i) == 0:
                 break
-            col = slot[a_idx] * width + (node[a_idx, p_idx] - first)
-            w = np.zeros((m, 2 * q))
-            w[p_idx, col] = counts[p_idx]
-            w[p_idx, q + col] = resid[a_idx, p_idx]
-            left_sums = member @ w
-            n_left, s_left = left_sums[:, :q], left_sums[:, q:]
-            n_tot, s_tot = w[:, :q].sum(axis=0), w[:, q:].sum(axis=0)
+            col = slot[a_i] * width + (node[a_i, bb, pp] - first)
+            w = np.zeros((2 * q, n_b * m_max))
+            flat_pt = bb * m_max + pp
+            w[col, flat_pt] = counts[bb, pp]
+            w[q + col, flat_pt] = resid[a_i, bb, pp]
+            lefts = []
+            cums: dict[int, np.ndarray] = {}
+            for f in range(n_feat):
+                key = order_key[f]
+                if key not in cums:
+                    ordered = w if identity[f] else w[:, order_idx[f]]
+                    cums[key] = np.cumsum(ordered.reshape(2 * q, n_b, m_max), axis=2).reshape(2 * q, n_b * m_max)
+                lefts.append(cums[key][:, cand_idx[f]].reshape(2 * q, n_b, t_sizes[f]))
+            left = np.concatenate(lefts, axis=2)  # (2q, b, candidates)
+            n_left, s_left = left[:q], left[q:]
+            tot = w.reshape(2 * q, n_b, m_max).sum(axis=2)
+            n_tot, s_tot = tot[:q, :, None], tot[q:, :, None]
             n_right, s_right = n_tot - n_left, s_tot - s_left
-            valid = (n_left > 0) & (n_right > 0)
+            valid = ok_all[None] & (n_left > 0.5) & (n_right > 0.5)
             with np.errstate(divide="ignore", invalid="ignore"):
                 diff = s_left / n_left - s_right / n_right
                 gain = np.where(valid, n_left * n_right / n_tot * diff * diff, -np.inf)
-            best = gain.max(axis=0)
+            best = gain.max(axis=2)  # (q, b)
             splittable = np.isfinite(best)
             if not splittable.any():
-                open_pt[:] = open_pt & ~growing[:, None]
                 break
             tol = TIE_TOLERANCE * np.abs(np.where(splittable, best, 0.0))
-            chosen = np.argmax(valid & (gain >= (best - tol)[None, :]), axis=0)
-            f_q = cand_f[chosen]
-            v_q = cand_v[chosen]
-            xf = points[p_idx, f_q[col]]
-            below = xf <= v_q[col]
-            # Midpoint between the node's own adjacent values around v_q.
-            lo = np.full(q, -np.inf)
-            hi = np.full(q, np.inf)
-            np.maximum.at(lo, col[below], xf[below])
-            np.minimum.at(hi, col[~below], xf[~below])
-            split_cols = np.flatnonzero(splittable)
-            mid = (lo[split_cols] + hi[split_cols]) / 2.0
-            col_setting = active[np.flatnonzero(growing)[split_cols // width]]
-            col_heap = first + split_cols % width
-            feature[col_setting, t, col_heap] = f_q[split_cols]
-            threshold[col_setting, t, col_heap] = mid
-            moves = splittable[col]
-            heap = node[a_idx, p_idx]
-            node[a_idx, p_idx] = np.where(moves, np.where(below, 2 * heap + 1, 2 * heap + 2), heap)
-            open_pt[a_idx[~moves], p_idx[~moves]] = False
-        flat = (np.arange(n_act)[:, None] * size + node).ravel()
-        node_n = np.bincount(flat, weights=np.tile(counts, n_act), minlength=n_act * size)
-        node_s = np.bincount(flat, weights=resid.ravel(), minlength=n_act * size)
-        leaf = np.divide(node_s, node_n, out=np.zeros_like(node_s), where=node_n > 0).reshape(n_act, size)
-        has = (node_n > 0).reshape(n_act, size)
-        value[active, t] = np.where(has, leaf, 0.0)
-        fitted[active] = fitted[active] + rates[active][:, None] * np.take_along_axis(leaf, node, axis=1)
+            chosen = np.argmax(valid & (gain >= (best - tol)[:, :, None]), axis=2)  # (q, b)
+            f_q = feat_of[chosen]
+            v_q = val_all[b_idx[None, :], chosen]
+            fq_e = f_q[col, bb]
+            xf = points[bb, pp, fq_e]
+            below = xf <= v_q[col, bb]
+            flat = col * n_b + bb
+            lo = np.full(q * n_b, -np.inf)
+            hi = np.full(q * n_b, np.inf)
+            np.maximum.at(lo, flat[below], xf[below])
+            np.minimum.at(hi, flat[~below], xf[~below])
+            sc, sb = np.nonzero(splittable)
+            grow_sets = active[np.flatnonzero(growing)]
+            col_set = grow_sets[sc // width]
+            col_heap = first + sc % width
+            feature[col_set, sb, t, col_heap] = f_q[sc, sb]
+            threshold[col_set, sb, t, col_heap] = (lo[sc * n_b + sb] + hi[sc * n_b + sb]) / 2.0
+            moves = splittable[col, bb]
+            heap = node[a_i, bb, pp]
+            node[a_i, bb, pp] = np.where(moves, np.where(below, 2 * heap + 1, 2 * heap + 2), heap)
+            stay = ~moves
+            open_pt[a_i[stay], bb[stay], pp[stay]] = False
+        flat_node = ((np.arange(n_act)[:, None, None] * n_b + b_idx[None, :, None]) * size + node).ravel()
+        total = n_act * n_b * size
+        node_n = np.bincount(flat_node, weights=np.broadcast_to(counts[None], node.shape).ravel(), minlength=total)
+        node_s = np.bincount(flat_node, weights=resid.ravel(), minlength=total)
+        leaf = np.divide(node_s, node_n, out=np.zeros_like(node_s), where=node_n > 0).reshape(n_act, n_b, size)
+        value[active, :, t] = np.where((node_n > 0).reshape(n_act, n_b, size), leaf, 0.0)
+        fitted[active] = fitted[active] + rates[active][:, None, None] * np.take_along_axis(leaf, node, axis=2)
 
     return [
-        BoostedTrees(
-            base,
-            float(rates[i]),
-            int(depths[i]),
-            feature[i, : n_est[i]],
-            threshold[i, : n_est[i]],
-            value[i, : n_est[i]],
-        )
-        for i in range(n_set)
+        [
+            BoostedTrees(
+                float(base[b]),
+                float(rates[i]),
+                int(depths[i]),
+                feature[i, b, : n_est[i]],
+                threshold[i, b, : n_est[i]],
+                value[i, b, : n_est[i]],
+            )
+            for i in range(n_set)
+        ]
+        for b in range(n_b)
     ]
 
 
+def fit_many(
+    x: np.ndarray, y: np.ndarray, settings: list[tuple[int, float, int]]
+) -> list[BoostedTrees]:
+    """Fit one model per (n_estimators, learning_rate, max_depth) setting on
+    the same rows, growing the settings' trees in lockstep."""
+    return fit_batch([(x, y)], settings)[0]
+
+
 def fit(x: np.ndarray, y: np.ndarray, n_estimators: int, learning_rate: float, max_depth: int) -> BoostedTrees:
     """Fit boosted trees to rows ``x`` (n x features) and targets ``y``."""
     return fit_many(x, y, [(n_estimators, learning_rate, max_depth)])[0]

@@ -3,8 +3,9 @@
 The unit of parallelism is the series.  Modelled rows are hash-partitioned
 by series key into an explicit number of partitions (adaptive execution
 would otherwise merge this small but CPU-heavy shuffle into a handful of
-tasks), and ``groupBy(series).applyInPandas`` runs the NumPy kernel once per
-series, crossing to Python through Arrow once.  Everything downstream --
+tasks); each partition, sorted by series, streams through ``mapInPandas``,
+which fits a batch of series per NumPy kernel call and crosses to Python
+through Arrow once.  Everything downstream --
 grid tables, best settings, fit status, scores -- is plain Spark over the
 kernel's output.
 
@@ -14,6 +15,8 @@ most a few rows per month, so that is a few hundred rows at any input size.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -80,24 +83,37 @@ def fit_partitions(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+# Series fitted together by one kernel call (bounds worker memory).
+SERIES_PER_BATCH = 32
+
+
 def fit_series_models(
-    modelled: DataFrame, grid: tuple = GRID, keys: tuple[str, ...] = SERIES_KEYS
+    modelled: DataFrame,
+    grid: tuple = GRID,
+    keys: tuple[str, ...] = SERIES_KEYS,
+    series_per_batch: int = SERIES_PER_BATCH,
 ) -> DataFrame:
     """Run the grid fit for every series of ``modelled`` (rows of the
     chronological split with time features).  Returns the combined
-    ``kind='row'`` / ``kind='setting'`` output of ``series_fit.fit_series_frame``."""
+    ``kind='row'`` / ``kind='setting'`` output of ``series_fit``.
+
+    Rows are hash-partitioned by series (a no-op when ``modelled`` already
+    is, as the modelling input is) and sorted by series within partitions;
+    ``mapInPandas`` then streams each partition through the batched kernel,
+    ``series_per_batch`` complete series at a time.
+    """
     spark = modelled.sparkSession
     cols = [*keys, "MakeID", "Year_Month", "Units_Sold", *series_fit.FEATURES, "Split"]
     grid, keys = tuple(grid), tuple(keys)
 
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        return series_fit.fit_series_frame(pdf, grid, keys)
+    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from series_fit.fit_partition(batches, grid, keys, series_per_batch)
 
     return (
         modelled.select(*cols)
         .repartition(fit_partitions(spark), *keys)
-        .groupBy(*keys)
-        .applyInPandas(fn, _fit_schema(tuple(keys)))
+        .sortWithinPartitions(*keys)
+        .mapInPandas(fn, _fit_schema(keys))
     )
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-from salescast.operators.boosting import BoostedTrees, fit, fit_many
+from salescast.operators.boosting import BoostedTrees, fit, fit_batch, fit_many
 
 FEATURES = ("Year", "Month", "Month_Since_Start")
 
@@ -68,20 +68,21 @@ def _mae(model: BoostedTrees, x: np.ndarray, y: np.ndarray) -> float:
     return float(np.mean(np.abs(model.predict(x) - y)))
 
 
-def fit_series_frame(pdf: pd.DataFrame, grid: tuple, keys: tuple[str, ...]) -> pd.DataFrame:
-    """Fit every grid setting on the series' Train rows, pick the lowest
-    Validation MAE (the earlier setting wins ties) and predict every row."""
+def _arrays(pdf: pd.DataFrame):
+    """One series' rows sorted by month, features, targets and split masks."""
     pdf = pdf.sort_values(["Year_Month", "Units_Sold"], kind="mergesort").reset_index(drop=True)
-    key_values = {k: pdf[k].iloc[0] for k in keys}
     x = pdf[list(FEATURES)].to_numpy(dtype=float)
     y = pdf["Units_Sold"].to_numpy(dtype=float)
     train = (pdf["Split"] == "Train").to_numpy()
     val = (pdf["Split"] == "Validation").to_numpy()
+    return pdf, x, y, train, val
 
-    if train.any():
-        models, errors = _fit_grid(x[train], y[train], grid)
-    else:
-        models, errors = [None] * len(grid), ["ValueError: no training rows"] * len(grid)
+
+def _assemble(pdf, x, y, val, models, errors, grid, keys) -> pd.DataFrame:
+    """Validation MAE per setting, the winner (lowest MAE, earlier on ties),
+    and the output frame of one series."""
+    models, errors = list(models), list(errors)
+    key_values = {k: pdf[k].iloc[0] for k in keys}
     maes: list[float | None] = []
     for i, model in enumerate(models):
         if model is None:
@@ -137,6 +138,64 @@ def fit_series_frame(pdf: pd.DataFrame, grid: tuple, keys: tuple[str, ...]) -> p
     return out
 
 
+def fit_series_frame(pdf: pd.DataFrame, grid: tuple, keys: tuple[str, ...]) -> pd.DataFrame:
+    """Fit every grid setting on the series' Train rows, pick the lowest
+    Validation MAE (the earlier setting wins ties) and predict every row."""
+    pdf, x, y, train, val = _arrays(pdf)
+    if train.any():
+        models, errors = _fit_grid(x[train], y[train], grid)
+    else:
+        models, errors = [None] * len(grid), ["ValueError: no training rows"] * len(grid)
+    return _assemble(pdf, x, y, val, models, errors, grid, keys)
+
+
+def fit_series_group(frames: list[pd.DataFrame], grid: tuple, keys: tuple[str, ...]) -> pd.DataFrame:
+    """``fit_series_frame`` for several series at once: their trees are grown
+    together by the batched kernel.  If the batch fails, each series is fitted
+    on its own, so one bad series cannot fail the others."""
+    prepared = [_arrays(f) for f in frames]
+    fittable = [i for i, p in enumerate(prepared) if p[3].any()]
+    try:
+        fits = fit_batch([(prepared[i][1][prepared[i][3]], prepared[i][2][prepared[i][3]]) for i in fittable], list(grid))
+        by_series = dict(zip(fittable, fits))
+    except Exception:  # isolate the failure: fit series one by one below
+        by_series = {}
+    outs = []
+    for i, (pdf, x, y, _, val) in enumerate(prepared):
+        if i in by_series:
+            outs.append(_assemble(pdf, x, y, val, by_series[i], [None] * len(grid), grid, keys))
+        else:
+            outs.append(fit_series_frame(frames[i], grid, keys))
+    return pd.concat(outs, ignore_index=True)
+
+
+def fit_partition(batches, grid: tuple, keys: tuple[str, ...], batch_series: int):
+    """Fit the series of one partition whose rows arrive sorted by series key
+    in Arrow batches.  Complete series are fitted ``batch_series`` at a time;
+    the series at the end of a batch may continue in the next one, so it is
+    carried over.  Memory is bounded by one batch plus one series."""
+    keys = list(keys)
+    pending: list[pd.DataFrame] = []
+    carry = None
+    for pdf in batches:
+        if carry is not None:
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        last = pdf[keys].iloc[-1]
+        is_last = (pdf[keys] == last).all(axis=1).to_numpy()
+        carry = pdf[is_last]
+        done = pdf[~is_last]
+        pending.extend(g for _, g in done.groupby(keys, sort=False, dropna=False))
+        while len(pending) >= batch_series:
+            yield fit_series_group(pending[:batch_series], grid, tuple(keys))
+            pending = pending[batch_series:]
+    if carry is not None and not carry.empty:
+        pending.append(carry)
+    for start in range(0, len(pending), batch_series):
+        yield fit_series_group(pending[start : start + batch_series], grid, tuple(keys))
+
+
 def stump_frame(pdf: pd.DataFrame, rounds: int, learning_rate: float, keys: tuple[str, ...]) -> pd.DataFrame:
     """Depth-one boosting for ``rounds`` rounds on the Train rows of one
     series; every input row gets the final value as its prediction."""

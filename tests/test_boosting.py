@@ -140,3 +140,42 @@ def test_backtest_laws(spark, small_dir):
     assert all(" " not in s and "/" not in s for s in chart.slug)
     assert all(t.startswith("Actual vs Predicted — ") for t in chart.title)
     fitted.unpersist()
+
+
+def test_batched_series_equal_single_fits():
+    rng = np.random.default_rng(11)
+    grid = [(30, 0.1, 2), (20, 0.05, 3), (10, 0.05, 4)]
+    series = [monthly_rows(rng, int(rng.integers(3, 50))) for _ in range(9)]
+    from salescast.operators.boosting import fit_batch
+
+    for (x, y), models in zip(series, fit_batch(series, grid)):
+        for single, batched in zip(fit_many(x, y, grid), models):
+            assert np.array_equal(single.predict(x), batched.predict(x))
+
+
+def test_partition_stream_carries_series_across_batches():
+    import pandas as pd
+
+    from salescast.operators import series_fit
+
+    rng = np.random.default_rng(5)
+    frames = []
+    for s in range(5):
+        months = pd.date_range("2015-01-01", periods=20, freq="MS")
+        frames.append(pd.DataFrame({
+            "Make": f"M{s}", "Body_Type": "SUV", "MakeID": s,
+            "Year_Month": [d.date() for d in months], "Units_Sold": rng.integers(1, 99, 20),
+            "Year": months.year, "Month": months.month, "Month_Since_Start": np.arange(20),
+            "Split": ["Train"] * 16 + ["Validation"] * 2 + ["Test"] * 2,
+        }))
+    rows = pd.concat(frames, ignore_index=True)
+    grid = ((10, 0.1, 2), (5, 0.1, 3))
+    # Arrow batches of 7 rows split every series across batches
+    batches = [rows.iloc[i:i + 7] for i in range(0, len(rows), 7)]
+    streamed = pd.concat(series_fit.fit_partition(iter(batches), grid, ("Make", "Body_Type"), 2))
+    whole = pd.concat([series_fit.fit_series_frame(f, grid, ("Make", "Body_Type")) for f in frames])
+    key = ["Make", "kind", "Year_Month", "setting"]
+    a = streamed.sort_values(key).reset_index(drop=True)
+    b = whole.sort_values(key).reset_index(drop=True)
+    assert len(a) == len(b) == 5 * (20 + 2)
+    np.testing.assert_allclose(a.Predicted_Units_Sold.fillna(-1), b.Predicted_Units_Sold.fillna(-1))
