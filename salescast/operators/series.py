@@ -157,9 +157,16 @@ def split_bands(splits: DataFrame, keys: tuple[str, ...] = SERIES_KEYS) -> DataF
     )
 
 
-def select_series(df: DataFrame, chosen: DataFrame, keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
-    """Rows of ``df`` that belong to the series listed in ``chosen``."""
-    return df.join(chosen.select(*keys).distinct(), list(keys), "left_semi")
+def select_series(
+    df: DataFrame, chosen: DataFrame, keys: tuple[str, ...] = SERIES_KEYS, at_most: int | None = None
+) -> DataFrame:
+    """Rows of ``df`` that belong to the series listed in ``chosen``.  When
+    ``chosen`` is known to hold at most ``at_most`` rows (a top-k), it is
+    broadcast; otherwise adaptive execution picks the join."""
+    wanted = chosen.select(*keys).distinct()
+    if at_most is not None:
+        wanted = F.broadcast(wanted)
+    return df.join(wanted, list(keys), "left_semi")
 
 
 def filter_splits(df: DataFrame, splits: tuple[str, ...] = ("Validation", "Test")) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from salescast.operators import clean as C
 from salescast.sources import csv_lines as L
 from salescast.sources.csv_files import write_csv
-from salescast.sources.storage import save_table
+from salescast.sources.storage import materialize, save_table
 from salescast.sources.tables import read_make_translations, read_raw_csv_lines
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,10 @@ def csv_file_dialects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_sales_from_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    raw = L.load_csv_lines(read_raw_csv_lines(spark, base_dir))
+    """Clean sales of the loaded CSV rows.  The rows are parsed once and
+    written to the shared checkpoint folder, so the dimension and the fact
+    branch of cleaning both read the stored rows instead of re-parsing."""
+    raw = materialize(L.load_csv_lines(read_raw_csv_lines(spark, base_dir)), spark, "csv-rows")
     return C.clean_sales(raw, read_make_translations(spark, base_dir))
 
 

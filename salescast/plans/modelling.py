@@ -126,7 +126,7 @@ def write_forecast_outputs(fitted: DataFrame, out_dir: str) -> dict[str, str]:
     scores = spark.read.parquet(paths["scores"])
     save_table(E.chart_data(pred, scores, 5), paths["chart_data"], partition_by=("slug",))
     best5 = E.best_series(scores, 5).select(*S.SERIES_KEYS)
-    save_table(S.split_bands(S.select_series(pred, best5)), paths["chart_bands"])
+    save_table(S.split_bands(S.select_series(pred, best5, at_most=5)), paths["chart_bands"])
     return paths
 
 

@@ -80,16 +80,14 @@ def merge_daily_batches(
         state_path = write_version(merge_state(state, batch), ledger.new_data_path("state", sequence))
         new_state = spark.read.parquet(state_path)
         names = new_state.select(F.col("_make").alias("Make")).distinct()
+        # Keys are never removed, so the name set grew iff its size grew.
+        n_names = names.count()
         dimension_path = latest["dimension"] if latest else None
-        grew = dimension_path is None or (
-            names.select(F.col("Make").alias("_make")).distinct().count()
-            != spark.read.parquet(latest["state"]).select("_make").distinct().count()
-        )
-        if grew:
+        if dimension_path is None or n_names != latest["names"]:
             dimension_path = write_version(
                 D.make_dimension(names, translations), ledger.new_data_path("make_dimension", sequence)
             )
-        ledger.commit(sequence, {"days": days, "state": state_path, "dimension": dimension_path})
+        ledger.commit(sequence, {"days": days, "state": state_path, "dimension": dimension_path, "names": n_names})
         latest = ledger.latest()
     return ledger
 

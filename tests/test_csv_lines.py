@@ -93,3 +93,29 @@ def test_quoted_values(spark, name):
     _, rows = reference({name: FILES[name]})
     got = sorted((tuple(r) for r in L.load_csv_lines(lines_frame(spark, {name: FILES[name]})).collect()), key=repr)
     assert got == rows
+
+
+def test_clean_sales_from_csv_equals_sql_on_parsed_rows(spark, small_dir):
+    import os
+
+    import duckdb
+    import pandas as pd
+
+    from salescast.plans.cleaning import CLEAN_SALES_SQL
+    from salescast.plans.loading import clean_sales_from_csv
+    from tests.conftest import normalise_rows
+
+    lines = read_raw_csv_lines(spark, small_dir)
+    files = {}
+    for r in lines.orderBy("file_name", "line_no").collect():
+        files.setdefault(r.file_name, []).append(bytes(r.line))
+    _, rows = reference(files)
+    parsed = pd.DataFrame(rows, columns=["file_name", "line_no", *L.REQUIRED_COLUMNS])
+    con = duckdb.connect()
+    con.register("raw_sales", parsed)
+    con.execute(
+        f"CREATE VIEW make_translations AS SELECT * FROM read_parquet('{os.path.join(small_dir, 'make_translations.parquet')}')"
+    )
+    expected = con.sql(CLEAN_SALES_SQL).fetchall()
+    got = [tuple(r) for r in clean_sales_from_csv(spark, small_dir).collect()]
+    assert normalise_rows(got) == normalise_rows(expected)
