@@ -207,6 +207,33 @@ def stump_backtest(
     )
 
 
+def predict_with_models(
+    modelled: DataFrame, models: DataFrame, keys: tuple[str, ...] = SERIES_KEYS
+) -> DataFrame:
+    """Score rows (with time features) with the stored winning models.
+
+    Rows and models meet per series through ``cogroup``, so each model's tree
+    arrays travel once per series rather than once per row.  Series without
+    a stored model produce no rows.
+    """
+    schema = T.StructType(
+        [T.StructField(k, T.StringType()) for k in keys]
+        + [
+            T.StructField("Year_Month", T.DateType()),
+            T.StructField("Units_Sold", T.LongType()),
+            T.StructField("Split", T.StringType()),
+            T.StructField("Predicted_Units_Sold", T.DoubleType()),
+        ]
+    )
+    keys = tuple(keys)
+
+    def fn(rows: pd.DataFrame, model_rows: pd.DataFrame) -> pd.DataFrame:
+        return series_fit.predict_frame(rows, model_rows, keys)
+
+    cols = [*keys, "Year_Month", "Units_Sold", *series_fit.FEATURES, "Split"]
+    return modelled.select(*cols).groupBy(*keys).cogroup(models.groupBy(*keys)).applyInPandas(fn, schema)
+
+
 def require_predictions(pred: DataFrame) -> DataFrame:
     """Fail clearly when no series got a prediction."""
     if pred.limit(1).count() == 0:

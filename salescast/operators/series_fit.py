@@ -226,3 +226,13 @@ def model_from_row(row) -> BoostedTrees:
         threshold=np.asarray(row["node_threshold"], dtype=float).reshape(n, width),
         value=np.asarray(row["node_value"], dtype=float).reshape(n, width),
     )
+
+
+def predict_frame(rows: pd.DataFrame, models: pd.DataFrame, keys: tuple[str, ...]) -> pd.DataFrame:
+    """Predict one series' rows with its stored model (none: no rows out)."""
+    out = rows[list(keys) + ["Year_Month", "Units_Sold", "Split"]].copy()
+    if models.empty or rows.empty:
+        return out.iloc[0:0].assign(Predicted_Units_Sold=pd.Series(dtype=float))
+    model = model_from_row(models.iloc[0])
+    out["Predicted_Units_Sold"] = model.predict(rows[list(FEATURES)].to_numpy(dtype=float))
+    return out

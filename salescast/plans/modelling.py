@@ -18,7 +18,7 @@ from salescast.operators import series as S
 from salescast.plans.cleaning import clean_sales_table
 from salescast.plans.series_prep import SERIES_CTE, splits_of
 from salescast.sources.csv_files import write_csv
-from salescast.sources.storage import save_table
+from salescast.sources.storage import materialize, save_table
 
 STAND_IN_SCORES_SQL = f"""
 WITH {SERIES_CTE},
@@ -95,6 +95,15 @@ def chart_data_best5(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.chart_data(pred, E.score_series(pred), 5)
 
 
+def rescored_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the winning model of every series, read the stored models back
+    and predict every modelled row from them: the predictions a later scoring
+    run gets from the model table, equal to the backtest predictions."""
+    modelled = modelled_rows(spark, base_dir)
+    models = materialize(M.model_table(M.fit_series_models(modelled)), spark, "series-models")
+    return M.predict_with_models(modelled, models)
+
+
 def write_forecast_outputs(fitted: DataFrame, out_dir: str) -> dict[str, str]:
     """Store, from a stored grid-fit output, under ``out_dir``: predictions
     (Parquet and a CSV sorted by Make, Body_Type, Year_Month), the winning

@@ -179,3 +179,18 @@ def test_partition_stream_carries_series_across_batches():
     b = whole.sort_values(key).reset_index(drop=True)
     assert len(a) == len(b) == 5 * (20 + 2)
     np.testing.assert_allclose(a.Predicted_Units_Sold.fillna(-1), b.Predicted_Units_Sold.fillna(-1))
+
+
+def test_stored_models_reproduce_predictions(spark, small_dir):
+    from salescast.operators import forecast as M
+
+    fitted = modelling.fitted_grid(spark, small_dir).cache()
+    models = M.model_table(fitted)
+    rescored = M.predict_with_models(modelling.modelled_rows(spark, small_dir), models).toPandas()
+    original = M.predictions(fitted).toPandas()
+    key = ["Make", "Body_Type", "Year_Month", "Units_Sold", "Split"]
+    a = rescored.sort_values(key).reset_index(drop=True)
+    b = original[key + ["Predicted_Units_Sold"]].sort_values(key).reset_index(drop=True)
+    assert len(a) == len(b)
+    np.testing.assert_allclose(a.Predicted_Units_Sold.to_numpy(), b.Predicted_Units_Sold.to_numpy(), rtol=1e-12)
+    fitted.unpersist()
