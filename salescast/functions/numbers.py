@@ -31,7 +31,11 @@ def growth_pct(current: Column, previous: Column) -> Column:
     """
     d = (current - previous).cast("decimal(38,0)")
     p = previous.cast("decimal(38,0)")
-    steps = F.floor((F.lit(20000) * F.abs(d) + p) / (F.lit(2) * p))
+    numerator = F.lit(20000).cast("decimal(38,0)") * F.abs(d) + p
+    denominator = F.lit(2).cast("decimal(38,0)") * p
+    # Exact floor division: the remainder is removed first, so the decimal
+    # quotient is a whole number and no rounding of the division can creep in.
+    steps = (numerator - F.pmod(numerator, denominator)) / denominator
     return F.when(
         previous.isNotNull() & (previous > 0),
         F.signum(d.cast("double")) * steps.cast("double") / F.lit(100.0),

@@ -71,6 +71,11 @@ def test_growth_pct_rounds_halves_away_from_zero(spark):
         (2, 1, 100.0),
         (1, 8, -87.5),
         (5, 5, 0.0),
+        # previous values above a million: the quotient must not round up
+        (3_000_001, 2_000_000, 50.0),
+        (4_000_001, 2_000_001, 100.0),
+        (2_000_101, 2_000_001, 0.0),  # exact quotient 0.99999975
+        (123_456_789_012, 98_765_432_109, 25.0),
     ]
     df = spark.createDataFrame([(c, p) for c, p, _ in cases], "c long, p long")
     got = [r.g for r in df.select(growth_pct(F.col("c"), F.col("p")).alias("g")).collect()]
