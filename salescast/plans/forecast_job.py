@@ -32,7 +32,9 @@ from salescast.plans.loading import write_csv_load
 from salescast.plans.modelling import write_forecast_outputs
 from salescast.plans.reporting import write_reports
 from salescast.plans.series_prep import splits_of, write_feature_table, write_series_summary
-from salescast.sources.storage import list_dir, path_exists, scratch_dir
+from salescast.sources.csv_files import read_csv, require_columns, write_csv
+from salescast.sources.csv_lines import REQUIRED_COLUMNS
+from salescast.sources.storage import list_dir, path_exists, save_table, scratch_dir
 from salescast.sources.tables import RAW_CSV_LINES, read_make_translations, read_raw_csv_lines
 
 # Series-hash chunks of the fit; each is one resumable unit of work.
@@ -96,7 +98,34 @@ def run_forecast_job(
     return the stored scoring summary."""
     load = stage(spark, out_dir, "load", "raw_sales_copy", lambda d: write_csv_load(lines, d))
     raw = spark.read.parquet(posixpath.join(load, "raw_sales"))
+    return run_forecast_stages(spark, raw, translations, out_dir, chunks)
 
+
+def run_forecast_job_from_files(
+    spark: SparkSession, raw_csv_path: str, translations_csv_path: str, out_dir: str, chunks: int = FIT_CHUNKS
+) -> DataFrame:
+    """The same job for raw sales and translations delivered as CSV files on
+    disk: each is read with encoding and delimiter probes and title-cased
+    headers; the raw rows are stored (with a verified CSV backup) before
+    cleaning."""
+    raw_in = require_columns(read_csv(spark, raw_csv_path), REQUIRED_COLUMNS)
+    translations = require_columns(read_csv(spark, translations_csv_path), ("Make", "Make_English"))
+
+    def load(folder: str) -> None:
+        save_table(raw_in, posixpath.join(folder, "raw_sales"))
+        stored = spark.read.parquet(posixpath.join(folder, "raw_sales"))
+        write_csv(stored, posixpath.join(folder, "raw_sales_copy"))
+
+    loaded = stage(spark, out_dir, "load", "raw_sales_copy", load)
+    raw = spark.read.parquet(posixpath.join(loaded, "raw_sales"))
+    return run_forecast_stages(spark, raw, translations, out_dir, chunks)
+
+
+def run_forecast_stages(
+    spark: SparkSession, raw: DataFrame, translations: DataFrame, out_dir: str, chunks: int = FIT_CHUNKS
+) -> DataFrame:
+    """Every stage after loading: clean, features, summary, fit, forecasts,
+    reports.  Returns the stored scoring summary."""
     cleaned = stage(spark, out_dir, "clean", "rejected_rows", lambda d: write_clean_sales(raw, translations, d))
     clean = spark.read.parquet(posixpath.join(cleaned, "clean_sales"))
 

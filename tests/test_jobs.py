@@ -57,3 +57,22 @@ def test_forecast_job_runs_and_resumes(spark, mid_dir):
     assert attempts_after == attempts
     for stage in ("load", "clean", "features", "series_summary", "forecasts", "reports"):
         assert len(os.listdir(os.path.join(out, stage))) == 1
+
+
+def test_forecast_job_from_csv_files(spark, mid_dir):
+    from salescast.plans.forecast_job import run_forecast_job_from_files
+    from salescast.plans.modelling import forecast_scores
+    from salescast.sources.csv_files import write_csv
+
+    folder = tempfile.mkdtemp(prefix="files-")
+    raw_csv = os.path.join(folder, "raw_sales_csv")
+    lookup_csv = os.path.join(folder, "translations_csv")
+    # CSV deliveries written from the tables, headers in lower case
+    raw = read_raw_sales(spark, mid_dir).select("Make", "Body_Type", "Year_Month", "Units_Sold")
+    write_csv(raw.toDF("make", "body_type", "year_month", "units_sold"), raw_csv)
+    write_csv(read_make_translations(spark, mid_dir), lookup_csv)
+    scores = run_forecast_job_from_files(spark, raw_csv, lookup_csv, os.path.join(folder, "out"), chunks=2)
+    got = {(r.Make, r.Body_Type): (r.N, round(r.MAE, 6)) for r in scores.collect()}
+    expected = {(r.Make, r.Body_Type): (r.N, round(r.MAE, 6)) for r in forecast_scores(spark, mid_dir).collect()}
+    assert got.keys() == expected.keys()
+    assert all(got[k][0] == expected[k][0] for k in got)
