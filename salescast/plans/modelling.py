@@ -8,9 +8,11 @@ fits once and stores predictions, models, scores and chart data.
 
 from __future__ import annotations
 
+import logging
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescast.operators import evaluate as E
 from salescast.operators import forecast as M
@@ -20,6 +22,8 @@ from salescast.plans.series_prep import SERIES_CTE, splits_of
 from salescast.sources.csv_files import write_csv
 from salescast.sources.storage import materialize, save_table
 
+log = logging.getLogger(__name__)
+
 STAND_IN_SCORES_SQL = f"""
 WITH {SERIES_CTE},
 pred AS (
@@ -104,6 +108,21 @@ def rescored_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.predict_with_models(modelled, models)
 
 
+def report_failures(status: DataFrame, sample: int = 20) -> int:
+    """Log series whose grid had failed settings (count and a bounded sample
+    of messages); returns the number of such series."""
+    failed = status.where(F.col("error").isNotNull())
+    n = failed.count()
+    if n:
+        shown = failed.orderBy("Make", "Body_Type").limit(sample).collect()
+        log.warning(
+            "%d series had failed fits: %s",
+            n,
+            "; ".join(f"{r.Make}/{r.Body_Type} ({r.status}): {r.error}" for r in shown),
+        )
+    return n
+
+
 def write_forecast_outputs(fitted: DataFrame, out_dir: str) -> dict[str, str]:
     """Store, from a stored grid-fit output, under ``out_dir``: predictions
     (Parquet and a CSV sorted by Make, Body_Type, Year_Month), the winning
@@ -124,13 +143,15 @@ def write_forecast_outputs(fitted: DataFrame, out_dir: str) -> dict[str, str]:
             "chart_bands",
         )
     }
+    order = ("Make", "Body_Type", "Year_Month")
     pred = M.require_predictions(M.predictions(fitted))
-    save_table(pred, paths["predictions"])
+    save_table(pred.orderBy(*order), paths["predictions"])
     pred = spark.read.parquet(paths["predictions"])
-    write_csv(pred, paths["predictions_csv"], order_by=("Make", "Body_Type", "Year_Month"))
+    write_csv(pred, paths["predictions_csv"], order_by=order)
     save_table(M.model_table(fitted), paths["series_models"])
     save_table(M.grid_evaluation(fitted), paths["grid_evaluation"])
     save_table(M.fit_status(fitted), paths["fit_status"])
+    report_failures(spark.read.parquet(paths["fit_status"]))
     save_table(E.best_series(E.score_series(pred), None).coalesce(1), paths["scores"])
     scores = spark.read.parquet(paths["scores"])
     save_table(E.chart_data(pred, scores, 5), paths["chart_data"], partition_by=("slug",))

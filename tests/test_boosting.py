@@ -194,3 +194,28 @@ def test_stored_models_reproduce_predictions(spark, small_dir):
     assert len(a) == len(b)
     np.testing.assert_allclose(a.Predicted_Units_Sold.to_numpy(), b.Predicted_Units_Sold.to_numpy(), rtol=1e-12)
     fitted.unpersist()
+
+
+def test_failed_fit_is_reported_and_others_continue():
+    import pandas as pd
+
+    from salescast.operators import series_fit
+
+    def series(make, units):
+        months = pd.date_range("2016-01-01", periods=20, freq="MS")
+        return pd.DataFrame({
+            "Make": make, "Body_Type": "SUV", "MakeID": 1,
+            "Year_Month": [d.date() for d in months], "Units_Sold": units,
+            "Year": months.year, "Month": months.month, "Month_Since_Start": np.arange(20),
+            "Split": ["Train"] * 16 + ["Validation"] * 2 + ["Test"] * 2,
+        })
+
+    good = series("Good", np.arange(1, 21, dtype=float))
+    bad = series("Bad", np.r_[np.nan, np.arange(2, 21, dtype=float)])  # a missing target, made up
+    out = series_fit.fit_series_group([bad, good], ((5, 0.1, 2), (3, 0.1, 3)), ("Make", "Body_Type"))
+    settings = out[out.kind == "setting"]
+    assert not settings[settings.Make == "Bad"].fitted.any()
+    assert settings[settings.Make == "Bad"].error.str.contains("missing or infinite").all()
+    assert settings[settings.Make == "Good"].fitted.all()
+    rows = out[out.kind == "row"]
+    assert set(rows.Make) == {"Good"} and len(rows) == 20
