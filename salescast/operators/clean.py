@@ -91,6 +91,39 @@ def clean_from_deduplicated(
     )
 
 
+def key_table(raw: DataFrame) -> DataFrame:
+    """Per dedup key of *every* raw row: ``_make``, ``_body``, ``_period`` and
+    ``Units_Sold``, the largest valid units (null when the key has none).
+
+    Keys of rejected rows are kept, so the table also holds every trimmed
+    make name; it is the state that continuous and incremental cleaning keep,
+    and both the make dimension and the kept rows derive from it.
+    """
+    parsed = with_parsed_fields(raw.select("Make", "Body_Type", "Year_Month", "Units_Sold"))
+    return parsed.groupBy(*DEDUP_KEYS).agg(
+        F.max(F.when(F.col("_stage").isNull(), F.col("_units"))).alias("Units_Sold")
+    )
+
+
+def kept_keys(keys: DataFrame) -> DataFrame:
+    """Keys that survive cleaning: valid units and a usable period."""
+    return keys.where(
+        F.col("Units_Sold").isNotNull()
+        & is_usable_period(F.col("_period"))
+        & (F.col("_make") != "")
+        & (F.col("_body") != "")
+    )
+
+
+def clean_from_keys(keys: DataFrame, translations: DataFrame, dimension: DataFrame | None = None) -> DataFrame:
+    """Clean sales from a key table (see ``key_table``); the dimension
+    defaults to the one numbering every name in it."""
+    if dimension is None:
+        names = keys.select(F.col("_make").alias("Make")).distinct()
+        dimension = make_dimension(names, translations)
+    return clean_from_deduplicated(kept_keys(keys), translations, dimension)
+
+
 def clean_sales(raw: DataFrame, translations: DataFrame, dimension: DataFrame | None = None) -> DataFrame:
     """The clean sales table: ``MakeID, Make, Body_Type, Year_Month, Units_Sold``.
 

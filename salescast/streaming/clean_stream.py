@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.operators import clean as C
-from salescast.operators import dimension as D
 from salescast.operators import insights as I
 from salescast.sources.storage import path_exists
 from salescast.streaming.versioned import Ledger, write_version
@@ -49,24 +48,13 @@ def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger:
 def dedup_aggregate(raw: DataFrame) -> DataFrame:
     """Per dedup key: the largest valid units (null when no valid row yet).
     Works on a stream or on a batch."""
-    parsed = C.with_parsed_fields(raw.select("Make", "Body_Type", "Year_Month", "Units_Sold"))
-    return parsed.groupBy(*STATE_KEYS).agg(
-        F.max(F.when(F.col("_stage").isNull(), F.col("_units"))).alias("Units_Sold")
-    )
+    return C.key_table(raw)
 
 
 def clean_from_state(state: DataFrame, translations: DataFrame) -> DataFrame:
     """Clean sales from a dedup key table: the dimension numbers every name
     in the state; kept keys are those with valid units and a usable period."""
-    names = state.select(F.col("_make").alias("Make")).distinct()
-    dimension = D.make_dimension(names, translations)
-    kept = state.where(
-        F.col("Units_Sold").isNotNull()
-        & C.is_usable_period(F.col("_period"))
-        & (F.col("_make") != "")
-        & (F.col("_body") != "")
-    )
-    return C.clean_from_deduplicated(kept, translations, dimension)
+    return C.clean_from_keys(state, translations)
 
 
 def _commit_batch(translations: DataFrame, root: str):

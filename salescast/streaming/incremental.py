@@ -99,10 +99,4 @@ def clean_from_ledger(ledger: Ledger, translations: DataFrame) -> DataFrame:
         raise ValueError(f"nothing committed under {ledger.root}")
     spark = ledger.spark
     state = spark.read.parquet(latest["state"])
-    kept = state.where(
-        F.col("Units_Sold").isNotNull()
-        & C.is_usable_period(F.col("_period"))
-        & (F.col("_make") != "")
-        & (F.col("_body") != "")
-    )
-    return C.clean_from_deduplicated(kept, translations, spark.read.parquet(latest["dimension"]))
+    return C.clean_from_keys(state, translations, spark.read.parquet(latest["dimension"]))
