@@ -180,7 +180,7 @@ def fit_batch(
         node = np.zeros((n_act, n_b, m_max), dtype=np.int64)
         open_pt = np.broadcast_to(counts[None] > 0, (n_act, n_b, m_max)).copy()
         act_depth = depths[active]
-        for level in range(int(act_depth.max())):
+        for level in range(int(act_depth.max()) if len(feat_of) else 0):
             growing = act_depth > level
             width = 2**level
             first = width - 1
