@@ -131,48 +131,58 @@ def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def clean_sales_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean sales of the delivered raw table (lazy): translated makes, dimension ids, parsed units and months, one row per kept dedup key."""
     raw, lookup = _inputs(spark, base_dir)
     return C.clean_sales(raw, lookup)
 
 
 def make_dimension_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every normalised make name of raw sales, null and blank included, with dense ids in binary order, null first."""
     raw, lookup = _inputs(spark, base_dir)
     return D.make_dimension(raw, lookup)
 
 
 def translated_makes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each raw row with its English make name, falling back to the trimmed original."""
     raw, lookup = _inputs(spark, base_dir)
     return D.translate_makes(raw, lookup)
 
 
 def unmatched_make_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trimmed raw make names that the translation lookup does not cover, with their raw row counts."""
     raw, lookup = _inputs(spark, base_dir)
     return D.unmatched_makes(raw, lookup)
 
 
 def lookup_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Translation keys held by several lookup rows, and the translation cleaning uses for each."""
     return D.lookup_key_conflicts(read_make_translations(spark, base_dir))
 
 
 def rejected_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many raw rows each cleaning rule rejects, each row under its first reason."""
     return C.rejection_counts(read_raw_sales(spark, base_dir))
 
 
 def repeated_series_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dated series-months that keep several clean rows, to review before modelling."""
     return C.duplicate_series_months(clean_sales_table(spark, base_dir))
 
 
 def unreadable_month_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per series, clean rows that kept an unreadable month (counted in reports, not modelled)."""
     return C.invalid_period_rows(clean_sales_table(spark, base_dir))
 
 
 def unused_make_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Make dimension entries that no clean row uses."""
     raw, lookup = _inputs(spark, base_dir)
     dim = D.make_dimension(raw, lookup)
     return C.unused_dimension_ids(dim, C.clean_sales(raw, lookup, dim))
 
 
 def make_body_monthly_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units and clean-row counts per make, body type and month: the series panel."""
     return C.monthly_panel(clean_sales_table(spark, base_dir))
 
 

@@ -27,10 +27,12 @@ REJECTED_NAMES_IN_LOG = 20
 
 
 def load_raw_csv_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the accepted delivered CSV files, values as text."""
     return L.load_csv_lines(read_raw_csv_lines(spark, base_dir))
 
 
 def csv_file_dialects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per delivered CSV file: encoding, delimiter, header, data lines, status."""
     return L.file_dialects(read_raw_csv_lines(spark, base_dir))
 
 

@@ -47,54 +47,67 @@ def modelled_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fitted_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The per-series grid fit output (prediction rows and setting rows)."""
     return M.fit_series_models(modelled_rows(spark, base_dir))
 
 
 def stand_in_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores of the Train-mean baseline forecast, an exact check of scoring."""
     return E.score_series(E.stand_in_predictions(modelled_rows(spark, base_dir)))
 
 
 def stand_in_best_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten series the baseline forecasts best."""
     return E.best_series(stand_in_scores(spark, base_dir), 10)
 
 
 def stump_boosting_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three rounds of depth-one boosting per series, a fully determined small model."""
     return M.stump_backtest(modelled_rows(spark, base_dir), rounds=3, learning_rate=0.1)
 
 
 def backtest_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every modelled row predicted by its series' winning boosted-tree setting."""
     return M.predictions(fitted_grid(spark, base_dir))
 
 
 def model_grid_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation MAE of each grid setting of each series."""
     return M.grid_evaluation(fitted_grid(spark, base_dir))
 
 
 def best_setting_per_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The winning grid setting of each series."""
     return M.best_settings(M.grid_evaluation(fitted_grid(spark, base_dir)))
 
 
 def fit_status_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per series, settings tried and fitted, status and first error."""
     return M.fit_status(fitted_grid(spark, base_dir))
 
 
 def series_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored winning model (trees) of each series."""
     return M.model_table(fitted_grid(spark, base_dir))
 
 
 def forecast_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """MAE, RMSE and N per series over Validation and Test rows."""
     return E.score_series(backtest_predictions(spark, base_dir))
 
 
 def test_only_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores over Test rows only, free of the rows that chose the setting."""
     return E.score_series(backtest_predictions(spark, base_dir), splits=("Test",))
 
 
 def best_series_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best-forecast series by MAE."""
     return E.best_series(forecast_scores(spark, base_dir), 10)
 
 
 def chart_data_best5(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Actual and predicted units of the five best series, with title and file-safe name."""
     pred = backtest_predictions(spark, base_dir)
     return E.chart_data(pred, E.score_series(pred), 5)
 

@@ -110,46 +110,57 @@ SELECT *, count(*) AS copies FROM raw_sales GROUP BY ALL HAVING count(*) >= 2
 
 
 def top_makes_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten makes with the most clean units (ties by name)."""
     return I.top_totals(clean_sales_table(spark, base_dir), "Make", 10)
 
 
 def overall_monthly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total clean units per month, null month first."""
     return I.monthly_trend(clean_sales_table(spark, base_dir))
 
 
 def monthly_trend_first12(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The earliest twelve months of the trend."""
     return I.trend_head(I.monthly_trend(clean_sales_table(spark, base_dir)), 12)
 
 
 def monthly_trend_last12(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest twelve months of the trend, ascending."""
     return I.trend_tail(I.monthly_trend(clean_sales_table(spark, base_dir)), 12)
 
 
 def make_monthly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units per make and month across body types."""
     return I.monthly_totals(clean_sales_table(spark, base_dir), "Make")
 
 
 def body_type_monthly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units per body type and month across makes."""
     return I.monthly_totals(clean_sales_table(spark, base_dir), "Body_Type")
 
 
 def make_monthly_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each make's growth against its previous observed month."""
     return I.period_growth(I.monthly_totals(clean_sales_table(spark, base_dir), "Make"), "Make")
 
 
 def make_growth_top10(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten make-months with the fastest growth."""
     return I.top_growth(make_monthly_growth(spark, base_dir), "Make", 10)
 
 
 def raw_shape(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row and column count of the raw table."""
     return PR.table_shape(read_raw_sales(spark, base_dir))
 
 
 def raw_null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten raw columns with the most missing values."""
     return PR.null_counts(read_raw_sales(spark, base_dir), 10)
 
 
 def raw_exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw rows delivered more than once with identical content, with their copy counts."""
     return PR.exact_duplicates(read_raw_sales(spark, base_dir))
 
 

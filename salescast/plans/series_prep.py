@@ -104,51 +104,63 @@ def splits_of(clean: DataFrame, partitions: int | None = None) -> DataFrame:
 
 
 def eligible_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean rows of series with at least 16 distinct months."""
     return S.eligible_series(clean_sales_table(spark, base_dir))
 
 
 def series_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months and rows per eligible series, longest histories first."""
     return S.series_summary(clean_sales_table(spark, base_dir))
 
 
 def series_summary_top20(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty eligible series with the longest histories."""
     return series_summary(spark, base_dir).limit(20)
 
 
 def series_origin(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First readable month of each series."""
     return S.series_origin(clean_sales_table(spark, base_dir))
 
 
 def series_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observed month range of each series and the months missing inside it."""
     return S.series_gap_report(clean_sales_table(spark, base_dir))
 
 
 def chronological_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of eligible series labelled Train, Validation or Test by month rank."""
     return S.chronological_split(clean_sales_table(spark, base_dir)).select(*SPLIT_COLUMNS)
 
 
 def time_features_per_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Eligible rows with year, month and months since the series start."""
     return FE.time_features(S.eligible_series(clean_sales_table(spark, base_dir))).select(*FEATURE_COLUMNS)
 
 
 def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean rows with calendar features from the earliest month of the whole table."""
     return FE.time_features_global(clean_sales_table(spark, base_dir)).select(*FEATURE_COLUMNS)
 
 
 def feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The model input vector of every modelled row."""
     vectors = FE.feature_vectors(splits_of(clean_sales_table(spark, base_dir)))
     return vectors.select("Make", "Body_Type", "Year_Month", "Units_Sold", "Split", "features")
 
 
 def split_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month range and value band per series and split, drawn behind charts."""
     return S.split_bands(S.chronological_split(clean_sales_table(spark, base_dir)))
 
 
 def approx_series_month_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and sketched distinct months per series, to size modelling at scale."""
     return S.approx_series_month_counts(clean_sales_table(spark, base_dir))
 
 
 def approx_units_quantiles_by_body_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of monthly panel units per body type."""
     panel = C.monthly_panel(clean_sales_table(spark, base_dir))
     return S.approx_quantiles(panel, "Body_Type", "Units_Sold")
 

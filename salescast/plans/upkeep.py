@@ -36,18 +36,22 @@ def _stream(spark: SparkSession, base_dir: str):
 
 
 def streaming_clean_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean sales kept by the stream over the raw deliveries."""
     return read_sink(_stream(spark, base_dir), "clean_sales")
 
 
 def streaming_make_monthly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Make-month totals kept by the stream."""
     return read_sink(_stream(spark, base_dir), "make_monthly_totals")
 
 
 def streaming_top_makes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best-selling makes kept by the stream."""
     return read_sink(_stream(spark, base_dir), "top_makes")
 
 
 def incremental_clean_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean sales kept by merging load days into stored state."""
     translations = read_make_translations(spark, base_dir)
     ledger = merge_daily_batches(
         read_raw_sales(spark, base_dir),
