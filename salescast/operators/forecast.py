@@ -78,9 +78,10 @@ def _fit_schema(keys: tuple[str, ...]) -> T.StructType:
 
 
 def fit_partitions(spark: SparkSession) -> int:
-    """Partitions for the per-series fit: at least one per core, and at
-    least the configured shuffle partitions."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """Partitions for the per-series fit: about three per core (series hash
+    unevenly, so several smaller partitions per core keep every core busy),
+    and at least the configured shuffle partitions."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * spark.sparkContext.defaultParallelism)
 
 
 # Series fitted together by one kernel call (bounds worker memory).
