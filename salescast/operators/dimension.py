@@ -42,17 +42,27 @@ def normalise_names(df: DataFrame, translations: DataFrame, key_col: str, out_co
     )
 
 
-def dense_ids(df: DataFrame, col: str, id_col: str, partitions: int | None = None) -> DataFrame:
+# Values numbered in a single task when their count is known to be this small.
+SINGLE_TASK_IDS = 1_000_000
+
+
+def dense_ids(
+    df: DataFrame, col: str, id_col: str, partitions: int | None = None, known_rows: int | None = None
+) -> DataFrame:
     """Number the distinct values of ``col`` 1..n in ascending order, null first.
 
     Scales past one partition: the values are range-partitioned and sorted,
     each partition numbers its own rows, and a tiny table of partition sizes
     (one row per partition, so its size is bounded) supplies the offsets.
+    When the caller knows the number of values and it is at most
+    ``SINGLE_TASK_IDS``, one sorted task numbers them instead (fewer stages).
     ``df`` must already hold each value once.
     """
+    order = F.col(col).asc_nulls_first()
+    if known_rows is not None and known_rows <= SINGLE_TASK_IDS:
+        return df.select(F.row_number().over(Window.orderBy(order)).cast("long").alias(id_col), F.col(col))
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = F.col(col).asc_nulls_first()
     ranged = df.select(col).repartitionByRange(n, order).withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn("_pos", F.row_number().over(Window.partitionBy("_part").orderBy(order)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
@@ -70,13 +80,16 @@ def dense_ids(df: DataFrame, col: str, id_col: str, partitions: int | None = Non
     )
 
 
-def make_dimension(raw: DataFrame, translations: DataFrame) -> DataFrame:
+def make_dimension(raw: DataFrame, translations: DataFrame, known_names: int | None = None) -> DataFrame:
     """``MakeID``, ``Make_Normalised`` for every normalised make of ``raw``,
     before any filtering.  Distinct trimmed names are reduced map-side first,
-    so only the (small) set of names is shuffled and translated."""
+    so only the (small) set of names is shuffled and translated.
+    ``known_names`` bounds the number of names when the caller counted them."""
     names = raw.select(trim_spaces("Make").alias("_trimmed")).distinct()
     normalised = normalise_names(names, translations, "_trimmed", "Make_Normalised")
-    return dense_ids(normalised.select("Make_Normalised").distinct(), "Make_Normalised", "MakeID")
+    return dense_ids(
+        normalised.select("Make_Normalised").distinct(), "Make_Normalised", "MakeID", known_rows=known_names
+    )
 
 
 def translate_makes(raw: DataFrame, translations: DataFrame) -> DataFrame:

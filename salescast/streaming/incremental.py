@@ -85,7 +85,8 @@ def merge_daily_batches(
         dimension_path = latest["dimension"] if latest else None
         if dimension_path is None or n_names != latest["names"]:
             dimension_path = write_version(
-                D.make_dimension(names, translations), ledger.new_data_path("make_dimension", sequence)
+                D.make_dimension(names, translations, known_names=n_names),
+                ledger.new_data_path("make_dimension", sequence),
             )
         ledger.commit(sequence, {"days": days, "state": state_path, "dimension": dimension_path, "names": n_names})
         latest = ledger.latest()

@@ -103,3 +103,10 @@ def test_split_sizes(spark):
         ("A", "Train"): 12, ("A", "Validation"): 2, ("A", "Test"): 2,
         ("B", "Train"): 65, ("B", "Validation"): 8, ("B", "Test"): 8,
     }
+
+
+def test_dense_ids_single_task_path_agrees(spark):
+    names = spark.createDataFrame([(f"n{i:04d}",) for i in range(300)] + [(None,)], "Name string")
+    scalable = D.dense_ids(names, "Name", "Id", partitions=5).collect()
+    bounded = D.dense_ids(names, "Name", "Id", known_rows=301).collect()
+    assert sorted(map(tuple, scalable), key=repr) == sorted(map(tuple, bounded), key=repr)
