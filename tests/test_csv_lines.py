@@ -31,7 +31,7 @@ def python_title(name):
     return "".join(out)
 
 
-def reference(files):
+def python_parse(files):
     dialects, rows = {}, []
     for name, lines in files.items():
         try:
@@ -74,7 +74,7 @@ def check(lines, expected_dialects, expected_rows):
 
 
 def test_built_files(spark):
-    dialects, rows = reference(FILES)
+    dialects, rows = python_parse(FILES)
     assert dialects["c.csv"][4] == "missing_column" and dialects["d.csv"][4] == "too_many_fields"
     check(lines_frame(spark, FILES), dialects, rows)
 
@@ -84,13 +84,13 @@ def test_delivered_lines(spark, small_dir):
     files = {}
     for r in lines.orderBy("file_name", "line_no").collect():
         files.setdefault(r.file_name, []).append(bytes(r.line))
-    dialects, rows = reference(files)
+    dialects, rows = python_parse(files)
     check(lines, dialects, rows)
 
 
 @pytest.mark.parametrize("name", ["a.csv", "e.csv"])
 def test_quoted_values(spark, name):
-    _, rows = reference({name: FILES[name]})
+    _, rows = python_parse({name: FILES[name]})
     got = sorted((tuple(r) for r in L.load_csv_lines(lines_frame(spark, {name: FILES[name]})).collect()), key=repr)
     assert got == rows
 
@@ -109,7 +109,7 @@ def test_clean_sales_from_csv_equals_sql_on_parsed_rows(spark, small_dir):
     files = {}
     for r in lines.orderBy("file_name", "line_no").collect():
         files.setdefault(r.file_name, []).append(bytes(r.line))
-    _, rows = reference(files)
+    _, rows = python_parse(files)
     parsed = pd.DataFrame(rows, columns=["file_name", "line_no", *L.REQUIRED_COLUMNS])
     con = duckdb.connect()
     con.register("raw_sales", parsed)
