@@ -18,12 +18,6 @@ def trim_spaces(col: Column | str) -> Column:
     return F.trim(F.col(col) if isinstance(col, str) else col)
 
 
-def blank_to_empty_is_missing(col: Column | str) -> Column:
-    """True when the trimmed text is null or empty."""
-    c = trim_spaces(col)
-    return c.isNull() | (c == F.lit(""))
-
-
 def title_case(col: Column | str) -> Column:
     """Title-case a short name: a letter at the start or after a non-letter is
     upper case, every other letter lower case (``UNITS_SOLD`` -> ``Units_Sold``).

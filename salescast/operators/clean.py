@@ -37,7 +37,6 @@ from salescast.operators.dimension import make_dimension, normalise_names
 
 DEDUP_KEYS = ("_make", "_body", "_period")
 CLEAN_COLUMNS = ("MakeID", "Make", "Body_Type", "Year_Month", "Units_Sold")
-REJECTION_REASONS = ("incomplete", "not_positive", "duplicate", "bad_period")
 
 
 def with_parsed_fields(raw: DataFrame) -> DataFrame:

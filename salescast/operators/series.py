@@ -21,7 +21,6 @@ from salescast.operators.clean import dated
 
 SERIES_KEYS = ("Make", "Body_Type")
 MIN_PERIODS = 16
-SPLIT_ORDER = ("Train", "Validation", "Test")
 
 
 def with_month_rank(

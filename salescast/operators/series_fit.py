@@ -30,21 +30,6 @@ ROW_FIELDS = (
     "Split",
     "Predicted_Units_Sold",
 )
-SETTING_FIELDS = (
-    "setting",
-    "n_estimators",
-    "learning_rate",
-    "max_depth",
-    "validation_mae",
-    "fitted",
-    "error",
-    "chosen",
-    "base_value",
-    "tree_count",
-    "node_feature",
-    "node_threshold",
-    "node_value",
-)
 
 
 def _fit_grid(x: np.ndarray, y: np.ndarray, grid) -> tuple[list, list]:
