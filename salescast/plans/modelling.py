@@ -112,6 +112,12 @@ def chart_data_best5(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.chart_data(pred, E.score_series(pred), 5)
 
 
+def model_vs_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per series, the boosted model's holdout MAE next to the Train-mean
+    baseline's on the same rows, and whether the model beats it."""
+    return E.against_baseline(backtest_predictions(spark, base_dir))
+
+
 def rescored_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the winning model of every series, read the stored models back
     and predict every modelled row from them: the predictions a later scoring

@@ -219,3 +219,19 @@ def test_failed_fit_is_reported_and_others_continue():
     assert settings[settings.Make == "Good"].fitted.all()
     rows = out[out.kind == "row"]
     assert set(rows.Make) == {"Good"} and len(rows) == 20
+
+
+def test_model_vs_baseline(spark, small_dir):
+    from salescast.operators import evaluate as E
+
+    pred = modelling.backtest_predictions(spark, small_dir)
+    report = E.against_baseline(pred).toPandas().set_index(["Make", "Body_Type"])
+    scores = E.score_series(pred).toPandas().set_index(["Make", "Body_Type"])
+    baseline = E.score_series(E.stand_in_predictions(modelling.modelled_rows(spark, small_dir))).toPandas()
+    baseline = baseline.set_index(["Make", "Body_Type"])
+    assert report.index.sort_values().equals(scores.index.sort_values())
+    joined = report.join(scores, rsuffix="_s").join(baseline, rsuffix="_b")
+    np.testing.assert_allclose(joined.MAE, joined.MAE_s, rtol=1e-9)
+    np.testing.assert_allclose(joined.baseline_MAE, joined.MAE_b, rtol=1e-9)
+    assert (joined.N == joined.N_s).all()
+    assert (joined.beats_baseline == (joined.MAE < joined.baseline_MAE)).all()
