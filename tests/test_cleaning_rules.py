@@ -110,3 +110,14 @@ def test_dense_ids_single_task_path_agrees(spark):
     scalable = D.dense_ids(names, "Name", "Id", partitions=5).collect()
     bounded = D.dense_ids(names, "Name", "Id", known_rows=301).collect()
     assert sorted(map(tuple, scalable), key=repr) == sorted(map(tuple, bounded), key=repr)
+
+
+def test_exact_duplicates_both_paths(spark):
+    from salescast.operators.profile import exact_duplicates
+
+    rows = [(1, "A", None), (1, "A", None), (2, "B", "x"), (2, "B", "x"), (2, "B", "x"), (3, "C", "y"), (None, None, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "id long, make string, note string")
+    expected = [(1, "A", None, 2), (2, "B", "x", 3), (None, None, None, 2)]
+    for limit in (10, 1):  # broadcast path, and the full-content path when repeats exceed the bound
+        got = sorted((tuple(r) for r in exact_duplicates(df, max_repeated=limit).collect()), key=repr)
+        assert got == sorted(expected, key=repr)
