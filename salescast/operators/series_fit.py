@@ -120,7 +120,44 @@ def _assemble(pdf, x, y, val, models, errors, grid, keys) -> pd.DataFrame:
         out = pd.concat([rows, out], ignore_index=True)
     for c in ("node_feature", "node_threshold", "node_value"):
         out[c] = [v if isinstance(v, list) else None for v in out[c]]
-    return out
+    return _typed(out, keys)
+
+
+# Output columns of the per-series frame with their pandas dtypes, so frames
+# of fitted and failed series concatenate without dtype guessing.
+_OUTPUT_DTYPES = {
+    "kind": object,
+    "MakeID": "float64",
+    "Year_Month": object,
+    "Units_Sold": "float64",
+    "Year": "float64",
+    "Month": "float64",
+    "Month_Since_Start": "float64",
+    "Split": object,
+    "Predicted_Units_Sold": "float64",
+    "setting": "float64",
+    "n_estimators": "float64",
+    "learning_rate": "float64",
+    "max_depth": "float64",
+    "validation_mae": "float64",
+    "fitted": object,
+    "error": object,
+    "chosen": object,
+    "base_value": "float64",
+    "tree_count": "float64",
+    "node_feature": object,
+    "node_threshold": object,
+    "node_value": object,
+}
+
+
+def _typed(out: pd.DataFrame, keys) -> pd.DataFrame:
+    """Every output column present, with its declared dtype."""
+    for c, dtype in _OUTPUT_DTYPES.items():
+        if c not in out.columns:
+            out[c] = pd.Series([None] * len(out), index=out.index, dtype=object)
+        out[c] = out[c].astype(dtype)
+    return out[list(keys) + list(_OUTPUT_DTYPES)]
 
 
 def fit_series_frame(pdf: pd.DataFrame, grid: tuple, keys: tuple[str, ...]) -> pd.DataFrame:
