@@ -7,6 +7,8 @@ from __future__ import annotations
 import csv
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from salescast.functions.text import NULL_TOKENS
 from salescast.sources import csv_lines as L
@@ -119,3 +121,22 @@ def test_clean_sales_from_csv_equals_sql_on_parsed_rows(spark, small_dir):
     expected = con.sql(CLEAN_SALES_SQL).fetchall()
     got = [tuple(r) for r in clean_sales_from_csv(spark, small_dir).collect()]
     assert normalise_rows(got) == normalise_rows(expected)
+
+
+FIELD = st.sampled_from(["", "A", "a b", " x ", "1,234", "q\"uote", "\"", "semi;colon", "both,;\"", "NA", "Émile", "汽车"])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(FIELD, min_size=4, max_size=4), min_size=1, max_size=25), st.sampled_from([",", ";"]))
+def test_random_quoted_fields_parse_like_csv_module(spark, rows, delimiter):
+    import io
+
+    header = ["Make", "Body_Type", "Year_Month", "Units_Sold"]
+    buffer = io.StringIO()
+    writer = csv.writer(buffer, delimiter=delimiter, lineterminator="\n")
+    writer.writerow(header)
+    writer.writerows(rows)
+    lines = [line.encode("utf-8") for line in buffer.getvalue().split("\n")[:-1]]
+    files = {"random.csv": lines}
+    dialects, expected = python_parse(files)
+    check(lines_frame(spark, files), dialects, expected)
