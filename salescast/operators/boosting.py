@@ -209,9 +209,10 @@ def fit_batch(
             n_tot, s_tot = tot[:q, :, None], tot[q:, :, None]
             n_right, s_right = n_tot - n_left, s_tot - s_left
             valid = ok_all[None] & (n_left > 0.5) & (n_right > 0.5)
+            # nL*nR/n * (sL/nL - sR/nR)^2, written without the two divisions
             with np.errstate(divide="ignore", invalid="ignore"):
-                diff = s_left / n_left - s_right / n_right
-                gain = np.where(valid, n_left * n_right / n_tot * diff * diff, -np.inf)
+                num = s_left * n_right - s_right * n_left
+                gain = np.where(valid, num * num / (n_left * n_right * n_tot), -np.inf)
             best = gain.max(axis=2)  # (q, b)
             splittable = np.isfinite(best)
             if not splittable.any():
