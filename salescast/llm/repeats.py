@@ -176,10 +176,11 @@ def _earlier_runs(shard: pd.DataFrame, index: Callable, window: int, kind: np.dt
     """Runs of windows of the shard's stretches that start in earlier documents."""
     distinct = shard.groupby("content", sort=False)["place"].min().sort_values(kind="stable")
     holders = earliest_holders(index, list(distinct.index), distinct.to_numpy(), window, kind)
-    earlier = {c: h < p for c, h, p in zip(distinct.index, holders, distinct, strict=True)}
+    least = dict(zip(distinct.index, distinct.tolist(), strict=True))
+    earlier = {c: h < p for c, h, p in zip(least, holders, least.values(), strict=True)}
     rows = []
     for key, check, place, first, count, _, content in shard.itertuples(index=False):
-        if place > distinct[content]:
+        if place > least[content]:
             rows.append((key, check, first, count))
         elif earlier[content].any():
             edges = np.flatnonzero(np.diff(np.concatenate([[False], earlier[content], [False]]).astype(np.int8)))

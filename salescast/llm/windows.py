@@ -28,19 +28,19 @@ def sorted_suffixes(codes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarr
     for i in range(length):
         key = (key << bits) | padded[i : i + n]
 
-    def ranks(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(key, kind="stable")
-        rank = np.empty(n + depth, dtype=np.int64)
+    def ranks(key: np.ndarray) -> np.ndarray:
+        order = np.argsort(key)
+        rank = np.zeros(n + depth, dtype=np.int64)
         rank[order] = np.cumsum(np.append(1, key[order][1:] != key[order][:-1]))
-        rank[n:] = 0
-        return order, rank
+        return rank
 
-    order, rank = ranks(key)
+    rank = ranks(key)
     while 2 * length < depth:
-        order, rank = ranks(rank[:n] * (n + 1) + rank[length : length + n])
+        rank = ranks(rank[:n] * (n + 1) + rank[length : length + n])
         length *= 2
     step = depth - length
-    order, _ = ranks(rank[:n] * (n + 1) + rank[step : step + n])
+    last = ranks(rank[:n] * (n + 1) + rank[step : step + n])[:n]
+    order = np.sort(last * n + np.arange(n)) % n
     first, second = rank[order], rank[order + step - 1]
     return order, np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1]))
 
@@ -113,28 +113,34 @@ def earliest_holders(
     inside = np.ones(ends[-1] + 1, dtype=bool)
     inside[ends] = False
     codes = np.zeros(len(inside), dtype=np.int64)
-    alphabet, codes[inside] = np.unique(np.frombuffer(b"".join(contents), kind), return_inverse=True)
-    codes[inside] += 1
+    symbols = np.frombuffer(b"".join(contents), kind)
+    if symbols.itemsize == 1:
+        number = np.cumsum(np.bincount(symbols, minlength=256) > 0)
+        codes[inside], most = number[symbols], int(number[-1])
+    else:
+        alphabet, numbers = np.unique(symbols, return_inverse=True)
+        codes[inside], most = numbers + 1, len(alphabet)
 
     order, heads = sorted_suffixes(codes, window)
     ranks = index(codes[order - 1])
-    below = np.append(0, np.cumsum(np.bincount(codes, minlength=len(alphabet) + 1)))
-    group = np.cumsum(heads) - 1
-    bounds = np.append(np.flatnonzero(heads), len(codes))
+    below = np.append(0, np.cumsum(np.bincount(codes, minlength=most + 1)))
+    head = np.flatnonzero(heads)[np.cumsum(heads) - 1]
     owner = np.repeat(places, lengths + 1)[order]
 
-    # all stretches at once, from their last symbols backwards
+    # All stretches at once, from their last symbols backwards.  They are known to
+    # occur, so the lower end of their interval tells all; kept in its order, they
+    # read the index from left to right.
     holders = np.zeros(len(codes), dtype=np.int64)
-    alive = np.argsort(-lengths, kind="stable")
-    low, high = np.zeros(len(alive), dtype=np.int64), np.full(len(alive), len(codes))
+    alive, low = np.arange(len(lengths)), np.zeros(len(lengths), dtype=np.int64)
     for step in range(1, int(lengths.max()) + 1):
-        alive = alive[: np.searchsorted(-lengths[alive], -step, side="right")]
-        low, high = low[: len(alive)], high[: len(alive)]
+        longer = lengths[alive] >= step
+        alive, low = alive[longer], low[longer]
         if step > window:  # forget the window's last symbol
-            low, high = bounds[group[low]], bounds[group[low] + 1]
-        at = ends[alive] - step
-        symbols = codes[at]
-        low, high = below[symbols] + ranks.rank(symbols, low), below[symbols] + ranks.rank(symbols, high)
+            low = head[low]
+        symbols = codes[ends[alive] - step]
+        near = np.argsort(symbols * len(codes) + low)
+        alive, low, symbols = alive[near], low[near], symbols[near]
+        low = below[symbols] + ranks.rank(symbols, low)
         if step >= window:
-            holders[at] = owner[low]
+            holders[ends[alive] - step] = owner[low]
     return [holders[e - n : e - window + 1] for e, n in zip(ends.tolist(), lengths.tolist(), strict=True)]
