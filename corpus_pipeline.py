@@ -16,14 +16,15 @@ from salescast.llm.contamination import contaminated_documents
 from salescast.llm.near_duplicates import near_duplicate_groups
 from salescast.llm.packing import packed_sequences
 from salescast.llm.repeated_lines import without_repeated_lines
-from salescast.llm.toxicity import scored, train
+from salescast.llm.toxicity import scorer, train
 from salescast.sources.storage import materialize
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on ``labels`` finds toxic."""
     labels = spark.read.parquet(f"{base_dir}/labels.parquet")
-    return scored(docs, train(spark, docs, labels)).where("score < 0.5").select(docs.columns)
+    score = scorer(spark, train(spark, docs, labels))
+    return docs.where(score("text") < 0.5)
 
 
 def without_copied_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -32,24 +33,28 @@ def without_copied_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     Documents of which nothing but white space is left go; those that had no
     text before stay.
     """
-    kept = without_repeated_lines(spark, docs).where("n_removed = 0 or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
-    if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return kept.select(docs.columns)
+    left = without_repeated_lines(spark, docs.select(F.struct("*").alias("row"), "doc_id", "text"))
+    left = left.where("n_removed = 0 or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
+    columns = {c: F.col("row").getField(c) for c in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, n_chars).otherwise(columns["n_chars"])
+    return left.select(*(c.alias(n) for n, c in columns.items()))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest doc_id."""
     groups = near_duplicate_groups(spark, docs)
     dropped = groups.where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
+    same = docs["doc_id"].eqNullSafe(dropped["_id"]) & (F.xxhash64(docs["text"]) == dropped["_key"])
     return docs.join(dropped, same, "left_anti")
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop the documents that hold an item of ``benchmark``."""
     found = contaminated_documents(spark, docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"))
-    return docs.join(found.select(F.col("text_key").alias("_key")).distinct(), F.xxhash64("text") == F.col("_key"), "left_anti")
+    found = found.select(F.col("text_key").alias("_key")).distinct()
+    return docs.join(found, F.xxhash64(docs["text"]) == found["_key"], "left_anti")
 
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

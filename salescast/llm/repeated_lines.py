@@ -27,7 +27,8 @@ def without_repeated_lines(spark: SparkSession, documents: DataFrame, min_chars:
     A run of 2^k lines is removed where it also starts earlier, in a document
     with a smaller doc_id or further up in the same one, if it holds at least
     ``min_chars`` characters; so lone short lines stay.  Runs are judged on the
-    input.  Adds n_lines and n_removed.  Missing texts stay missing and have no
+    input.  Adds n_lines and n_removed, in place of columns of
+    these names.  Missing texts stay missing and have no
     lines; documents without a doc_id come after all others.  Other columns are
     carried along.
     """
@@ -60,15 +61,16 @@ def without_repeated_lines(spark: SparkSession, documents: DataFrame, min_chars:
     reach = reach.withColumn("end", F.max("end").over(in_document.rowsBetween(Window.unboundedPreceding, 0)))
     gone = reach.where("end > at").groupBy("_doc", "_text").agg(F.collect_set("at").alias("_gone"))
 
-    keyed = documents.withColumns({"_doc": order, "_text": text_key}).join(gone, ["_doc", "_text"], "left")
+    keyed = documents.select(F.struct("*").alias("row"), order.alias("_doc"), text_key.alias("_text"))
+    text, lines = F.col("row").getField("text"), F.split(F.col("row").getField("text"), "\n", -1)
     kept = F.filter(lines, lambda line, i: ~F.array_contains("_gone", i))
-    return keyed.withColumns(
-        {
-            "n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long"),
-            "n_removed": F.coalesce(F.size("_gone"), F.lit(0)).cast("long"),
-            "text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
-        }
-    ).drop("_doc", "_text", "_gone")
+    new = {
+        "text": F.when(F.col("_gone").isNull(), text).otherwise(F.array_join(kept, "\n")),
+        "n_lines": F.when(text.isNull(), 0).otherwise(F.size(lines)).cast("long"),
+        "n_removed": F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).cast("long"),
+    }
+    others = {c: F.col("row").getField(c) for c in documents.columns}
+    return keyed.join(gone, ["_doc", "_text"], "left").select(*(c.alias(n) for n, c in (others | new).items()))
 
 
 def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:

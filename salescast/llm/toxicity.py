@@ -9,12 +9,12 @@ bounded sample of the labelled texts; scoring reads every text in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.llm.words import byte_values, fold_case, prefix_sums, stretches, text_bytes
@@ -89,7 +89,7 @@ def train(spark: SparkSession, documents: DataFrame, labels: DataFrame, most: in
     """Learn from at most ``most`` of the rows of ``labels`` (doc_id, toxic).
 
     The rows are picked by a hash of their doc_id.  Rows without an id, a label
-    of 0 or 1 or a document teach nothing; without any, every score is 0.5.
+    of 0 or 1 or a document teach nothing; without any, nothing counts as toxic.
     """
     labels = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
@@ -110,7 +110,7 @@ def train(spark: SparkSession, documents: DataFrame, labels: DataFrame, most: in
         counts += np.frombuffer(row["counts"], np.int32).reshape(2, BUCKETS)
         texts_of += row["texts"]
     if not counts.any():
-        return Classifier(np.zeros(BUCKETS, dtype=np.float32), 0.0)
+        return Classifier(np.zeros(BUCKETS, dtype=np.float32), -50.0)
     ratios = log_count_ratios(counts[1], counts[0])
     strength = np.abs(differences(counts, texts_of))
     chosen = np.sort(np.argsort(-strength, kind="stable")[:FEATURES])
@@ -131,18 +131,19 @@ def train(spark: SparkSession, documents: DataFrame, labels: DataFrame, most: in
     return Classifier(weights, bias)
 
 
-def scored(documents: DataFrame, classifier: Classifier) -> DataFrame:
-    """``documents`` with the column ``score``, from 0 to 1; higher is more toxic.
+def scorer(spark: SparkSession, classifier: Classifier) -> Callable[[str], Column]:
+    """A function of a text column that gives its score, from 0 to 1.
 
-    Missing and empty texts get the score of a text without any known n-gram.
+    Higher is more toxic.  Missing and empty texts get the score of a text
+    without any known n-gram.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(classifier)
+    shared = spark.sparkContext.broadcast(classifier)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([shared.value.score(text) for text in texts], dtype="float64")
 
-    return documents.withColumn("score", score("text"))
+    return score
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,7 +152,8 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     documents, labels = (spark.read.parquet(f"{base_dir}/{t}.parquet") for t in ("documents", "labels"))
     remainder = F.crc32(F.col("doc_id").cast("string")) % 5
     classifier = train(spark, documents, labels.where(remainder != 0))
-    return scored(documents.select("doc_id", "text"), classifier).select(
+    scores = documents.select("doc_id", scorer(spark, classifier)("text").alias("score"))
+    return scores.select(
         "doc_id",
         (remainder == 0).alias("held_out"),
         "score",
