@@ -81,8 +81,8 @@ def _described(documents: DataFrame, length: int, size: int) -> DataFrame:
                 items = shingles(text, size)
                 key = _set_key(items) if len(items) else (None, None)
                 rows.append((len(items), *key, signature(items, length).tobytes() if len(items) else None))
-            out = pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "signature"])
-            out[["set_a", "set_b"]] = out[["set_a", "set_b"]].astype(object).where(out["n_shingles"] > 0, None)
+            # objects, as numbers beside missing ones would turn into floats
+            out = pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "signature"], dtype=object)
             out.insert(0, "doc_id", batch["doc_id"].array)
             out.insert(1, "text_key", batch["text_key"].array)
             yield out
