@@ -81,16 +81,16 @@ def _described(documents: DataFrame, length: int, size: int) -> DataFrame:
                 items = shingles(text, size)
                 key = _set_key(items) if len(items) else (None, None)
                 rows.append((len(items), *key, signature(items, length).tobytes() if len(items) else None))
-            # objects, as numbers beside missing ones would turn into floats
             out = pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "signature"], dtype=object)
             out.insert(0, "doc_id", batch["doc_id"].array)
             out.insert(1, "text_key", batch["text_key"].array)
             yield out
 
-    rows = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+    # ids travel as text: pandas turns numbers beside missing ones into floats
+    rows = documents.select(F.col("doc_id").cast("string"), F.xxhash64("text").alias("text_key"), "text")
     return rows.mapInPandas(
-        describe, "doc_id long, text_key long, n_shingles long, set_a long, set_b long, signature binary"
-    )
+        describe, "doc_id string, text_key long, n_shingles long, set_a long, set_b long, signature binary"
+    ).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def _sieve(pairs: DataFrame, classes: DataFrame, similarity: float, length: int) -> DataFrame:

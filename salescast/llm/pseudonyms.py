@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ROUNDS = 10
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
@@ -173,8 +174,10 @@ def with_pseudonyms(documents: DataFrame, key: bytes) -> DataFrame:
             counts = pd.DataFrame([c for _, c in done], columns=list(KINDS), index=batch.index)
             yield pd.concat([batch[["doc_id"]].assign(text=[t for t, _ in done]), counts.add_suffix("s")], axis=1)
 
-    rows = documents.select(documents["doc_id"].cast("long").alias("doc_id"), "text")
-    return rows.mapInPandas(replace, "doc_id long, text string, " + ", ".join(f"{k}s long" for k in KINDS))
+    # ids travel as text: pandas turns numbers beside missing ones into floats
+    rows = documents.select(F.col("doc_id").cast("string"), "text")
+    rows = rows.mapInPandas(replace, "doc_id string, text string, " + ", ".join(f"{k}s long" for k in KINDS))
+    return rows.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def pseudonymous_documents(spark: SparkSession, base_dir: str, key: bytes | None = None) -> DataFrame:

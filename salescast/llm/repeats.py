@@ -53,14 +53,15 @@ def _anchored(values: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, n
 
 
 def _shared_anchors(texts: DataFrame, symbols: Callable, window: int, gram: int, buckets: int) -> DataFrame:
-    """(text_key, anchor) for the anchors that several distinct texts hold."""
+    """(text_key, text_check, anchor) for the anchors that several distinct texts hold."""
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch.drop_duplicates("text_key")
+            batch = batch.drop_duplicates(["text_key", "text_check"])
+            keys = np.stack([batch["text_key"].to_numpy(np.int64), batch["text_check"].to_numpy(np.int64)], axis=1)
             found = [np.unique(_reduced(_anchored(symbols(t), window, gram)[2], buckets)) for t in batch["text"]]
             anchors = np.concatenate([np.zeros(0, np.uint64), *found])
-            owners = np.repeat(batch["text_key"].to_numpy(np.int64), [len(x) for x in found])
+            owners = np.repeat(np.arange(len(batch)), [len(x) for x in found])
             order = np.argsort(anchors, kind="stable")
             anchors, owners = anchors[order], owners[order]
             # what texts of this batch share is known; one of them tells the others
@@ -77,27 +78,28 @@ def _shared_anchors(texts: DataFrame, symbols: Callable, window: int, gram: int,
                     strict=True,
                 )
                 yield pd.DataFrame(
-                    [(b, sure, a.tobytes(), o.tobytes(), k.tobytes()) for b, a, o, k in parts],
-                    columns=["bucket", "sure", "anchors", "owners", "known"],
+                    [(b, sure, a.tobytes(), keys[o, 0].tobytes(), keys[o, 1].astype(np.uint32).tobytes(), k.tobytes()) for b, a, o, k in parts],
+                    columns=["bucket", "sure", "anchors", "owners", "checks", "known"],
                 )
 
     def match(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         anchors = np.frombuffer(b"".join(group["anchors"]), np.uint32)
         owners = np.frombuffer(b"".join(group["owners"]), np.int64)
+        checks = np.frombuffer(b"".join(group["checks"]), np.uint32)
         if not key[1]:
             known = np.frombuffer(b"".join(group["known"]), bool)
             order = np.argsort(anchors, kind="stable")
-            anchors, owners, known = anchors[order], owners[order], known[order]
+            anchors, owners, checks, known = anchors[order], owners[order], checks[order], known[order]
             again = np.append(False, anchors[1:] == anchors[:-1])
             shared = (again | np.append(again[1:], False)) & ~known
-            anchors, owners = anchors[shared], owners[shared]
+            anchors, owners, checks = anchors[shared], owners[shared], checks[shared]
         full = (np.int64(key[0]) << 32) | anchors.astype(np.int64)
-        return pd.DataFrame({"text_key": owners, "anchor": full})
+        return pd.DataFrame({"text_key": owners, "text_check": checks.astype(np.int64), "anchor": full})
 
-    packed = texts.select("text_key", "text").mapInPandas(
-        collect, "bucket long, sure boolean, anchors binary, owners binary, known binary"
+    packed = texts.select("text_key", "text_check", "text").mapInPandas(
+        collect, "bucket long, sure boolean, anchors binary, owners binary, checks binary, known binary"
     )
-    return packed.groupBy("bucket", "sure").applyInPandas(match, "text_key long, anchor long")
+    return packed.groupBy("bucket", "sure").applyInPandas(match, "text_key long, text_check long, anchor long")
 
 
 def earlier_windows(
@@ -118,7 +120,7 @@ def earlier_windows(
     keyed = documents.select(*(c.alias(n) for n, c in text_columns().items()))
     texts = keyed.groupBy("text_key", "text_check").agg(F.min("place").alias("place"), F.first("text").alias("text"))
     shared = _shared_anchors(keyed, symbols, window, gram, buckets)
-    shared = shared.groupBy("text_key").agg(F.collect_set("anchor").alias("anchors"))
+    shared = shared.groupBy("text_key", "text_check").agg(F.collect_set("anchor").alias("anchors"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -138,7 +140,7 @@ def earlier_windows(
                 yield pd.DataFrame(rows, columns=["text_key", "text_check", "place", "first", "count", "anchor", "content"])
 
     columns = "text_key long, text_check long, place long, first int, count int, anchor long"
-    stretches = texts.join(shared, "text_key").select("text_key", "text_check", "place", "text", "anchors")
+    stretches = texts.join(shared, ["text_key", "text_check"]).select("text_key", "text_check", "place", "text", "anchors")
     stretches = stretches.mapInPandas(cut, f"{columns}, content binary")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
