@@ -42,54 +42,33 @@ def normalise_names(df: DataFrame, translations: DataFrame, key_col: str, out_co
     )
 
 
-# Values numbered in a single task when their count is known to be this small.
-SINGLE_TASK_IDS = 1_000_000
+def dense_ids(df: DataFrame, col: str, id_col: str) -> DataFrame:
+    """Number the distinct text values of ``col`` 1..n in binary order, null first.
 
-
-def dense_ids(
-    df: DataFrame, col: str, id_col: str, partitions: int | None = None, known_rows: int | None = None
-) -> DataFrame:
-    """Number the distinct values of ``col`` 1..n in ascending order, null first.
-
-    Scales past one partition: the values are range-partitioned and sorted,
-    each partition numbers its own rows, and a tiny table of partition sizes
-    (one row per partition, so its size is bounded) supplies the offsets.
-    When the caller knows the number of values and it is at most
-    ``SINGLE_TASK_IDS``, one sorted task numbers them instead (fewer stages).
-    ``df`` must already hold each value once.
+    Values are numbered within their first two bytes, which keep the order, and
+    a table of at most 65,794 prefix counts supplies the offsets.  No step
+    depends on how rows are partitioned.  ``df`` must already hold each value once.
     """
-    order = F.col(col).asc_nulls_first()
-    if known_rows is not None and known_rows <= SINGLE_TASK_IDS:
-        return df.select(F.row_number().over(Window.orderBy(order)).cast("long").alias(id_col), F.col(col))
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.select(col).repartitionByRange(n, order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_pos", F.row_number().over(Window.partitionBy("_part").orderBy(order)))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_size").over(
-                Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    return local.join(F.broadcast(offsets), "_part").select(
-        (F.col("_offset") + F.col("_pos")).cast("long").alias(id_col), F.col(col)
+    prefixed = df.select(col).withColumn("_prefix", F.substring(F.col(col).cast("binary"), 1, 2))
+    order = F.col("_prefix").asc_nulls_first()
+    counts = prefixed.groupBy("_prefix").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select(F.col("_prefix").alias("_start"), F.coalesce(before, F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_prefix").orderBy(F.col(col).asc_nulls_first()))
+    return (
+        prefixed.withColumn("_place", place)
+        .join(F.broadcast(offsets), F.col("_prefix").eqNullSafe(F.col("_start")))
+        .select((F.col("_offset") + F.col("_place")).cast("long").alias(id_col), F.col(col))
     )
 
 
-def make_dimension(raw: DataFrame, translations: DataFrame, known_names: int | None = None) -> DataFrame:
+def make_dimension(raw: DataFrame, translations: DataFrame) -> DataFrame:
     """``MakeID``, ``Make_Normalised`` for every normalised make of ``raw``,
     before any filtering.  Distinct trimmed names are reduced map-side first,
-    so only the (small) set of names is shuffled and translated.
-    ``known_names`` bounds the number of names when the caller counted them."""
+    so only the (small) set of names is shuffled and translated."""
     names = raw.select(trim_spaces("Make").alias("_trimmed")).distinct()
     normalised = normalise_names(names, translations, "_trimmed", "Make_Normalised")
-    return dense_ids(
-        normalised.select("Make_Normalised").distinct(), "Make_Normalised", "MakeID", known_rows=known_names
-    )
+    return dense_ids(normalised.select("Make_Normalised").distinct(), "Make_Normalised", "MakeID")
 
 
 def translate_makes(raw: DataFrame, translations: DataFrame) -> DataFrame:

@@ -82,12 +82,13 @@ def series_summary(
     """``Months`` (distinct readable months) and ``Rows`` (clean rows, null
     months included) per series with at least ``min_periods`` months,
     longest histories first."""
-    return (
-        clean.groupBy(*keys)
-        .agg(F.count_distinct("Year_Month").alias("Months"), F.count(F.lit(1)).alias("Rows"))
-        .where(F.col("Months") >= min_periods)
-        .orderBy(F.col("Months").desc(), F.col("Rows").desc(), *[F.col(k).asc() for k in keys])
-    )
+    counts = clean.groupBy(*keys).agg(F.count_distinct("Year_Month").alias("Months"), F.count(F.lit(1)).alias("Rows"))
+    return longest_first(counts.where(F.col("Months") >= min_periods), keys)
+
+
+def longest_first(summary: DataFrame, keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
+    """A series summary by falling months and rows, then key."""
+    return summary.orderBy(F.col("Months").desc(), F.col("Rows").desc(), *[F.col(k).asc() for k in keys])
 
 
 def series_origin(clean: DataFrame, keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:

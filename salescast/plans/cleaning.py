@@ -14,11 +14,12 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescast.operators import clean as C
 from salescast.operators import dimension as D
 from salescast.sources.csv_files import write_csv
-from salescast.sources.storage import save_table
+from salescast.sources.storage import materialize, save_table, scratch_dir
 from salescast.sources.tables import read_make_translations, read_raw_sales
 
 # --------------------------------------------------------------------------
@@ -137,9 +138,8 @@ def clean_sales_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def make_dimension_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every normalised make name of raw sales, null and blank included, with dense ids in binary order, null first."""
-    raw, lookup = _inputs(spark, base_dir)
-    return D.make_dimension(raw, lookup)
+    """Every normalised make name of raw sales, null and blank included, with dense ids in binary order, null first; stored."""
+    return materialize(D.make_dimension(*_inputs(spark, base_dir)), spark, "make-dimension")
 
 
 def translated_makes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,8 +160,11 @@ def lookup_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rejected_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How many raw rows each cleaning rule rejects, each row under its first reason."""
-    return C.rejection_counts(read_raw_sales(spark, base_dir))
+    """How many raw rows each cleaning rule rejects, each row under its first reason.
+
+    The rows are stored in full in a quarantine table, from which they are counted."""
+    rejected = materialize(C.rejected_rows(read_raw_sales(spark, base_dir)), spark, "rejected-rows")
+    return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def repeated_series_months(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -186,47 +189,49 @@ def make_body_monthly_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.monthly_panel(clean_sales_table(spark, base_dir))
 
 
-def write_clean_sales(raw: DataFrame, translations: DataFrame, out_dir: str) -> dict[str, str]:
+def write_clean_sales(
+    raw: DataFrame, translations: DataFrame, out_dir: str, export: bool = True, quarantine: bool = True
+) -> dict[str, str]:
     """Store the cleaning results under ``out_dir``:
 
     * ``make_dimension``: the make dimension (Parquet),
     * ``clean_sales``: the clean table (Parquet),
-    * ``clean_sales_csv``: a CSV export with a header, sorted by Make,
-      Body_Type, Year_Month,
-    * ``rejected_rows``: every rejected raw row with its reason (Parquet).
+    * ``clean_sales_csv``, with ``export``: a CSV export with a header, sorted by
+      Make, Body_Type, Year_Month,
+    * ``rejected_rows``, with ``quarantine``: every rejected raw row with its
+      reason (Parquet).
 
     The dimension is written first and read back, so the clean table joins
     the stored ids instead of recomputing them.  Returns the paths.
     """
     spark = raw.sparkSession
-    paths = {
-        name: posixpath.join(out_dir, name)
-        for name in ("make_dimension", "clean_sales", "clean_sales_csv", "rejected_rows")
-    }
+    names = ["make_dimension", "clean_sales", *["clean_sales_csv"] * export, *["rejected_rows"] * quarantine]
+    paths = {name: posixpath.join(out_dir, name) for name in names}
     save_table(D.make_dimension(raw, translations), paths["make_dimension"])
     dimension = spark.read.parquet(paths["make_dimension"])
     save_table(C.clean_sales(raw, translations, dimension), paths["clean_sales"])
-    clean = spark.read.parquet(paths["clean_sales"])
-    write_csv(clean, paths["clean_sales_csv"], order_by=("Make", "Body_Type", "Year_Month"))
-    save_table(C.rejected_rows(raw), paths["rejected_rows"])
+    if export:
+        clean = spark.read.parquet(paths["clean_sales"])
+        write_csv(clean, paths["clean_sales_csv"], order_by=("Make", "Body_Type", "Year_Month"))
+    if quarantine:
+        save_table(C.rejected_rows(raw), paths["rejected_rows"])
     return paths
 
 
-def clean_sales_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Run ``write_clean_sales`` on the delivered tables and return the stored clean table."""
-    raw, lookup = _inputs(spark, base_dir)
-    paths = write_clean_sales(raw, lookup, out_dir)
+def stored_clean_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean sales, stored with their make dimension and a sorted CSV export."""
+    paths = write_clean_sales(*_inputs(spark, base_dir), scratch_dir(spark, "clean-sales"), quarantine=False)
     return spark.read.parquet(paths["clean_sales"]).select(*C.CLEAN_COLUMNS)
 
 
 __all__ = [name for name in dir() if name.endswith("_SQL")] + [
-    "clean_sales_job",
     "clean_sales_table",
     "lookup_conflicts",
     "make_body_monthly_panel",
     "make_dimension_table",
     "rejected_row_counts",
     "repeated_series_months",
+    "stored_clean_sales",
     "translated_makes",
     "unmatched_make_names",
     "unreadable_month_rows",

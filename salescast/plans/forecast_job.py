@@ -28,13 +28,13 @@ from pyspark.sql.utils import AnalysisException
 from salescast.operators import forecast as M
 from salescast.operators import series as S
 from salescast.plans.cleaning import write_clean_sales
-from salescast.plans.loading import write_csv_load
+from salescast.plans.loading import table_fingerprint, write_csv_load, write_verified_copy
 from salescast.plans.modelling import write_forecast_outputs
 from salescast.plans.reporting import write_reports
 from salescast.plans.series_prep import splits_of, write_feature_table, write_series_summary
-from salescast.sources.csv_files import read_csv, require_columns, write_csv
+from salescast.sources.csv_files import read_csv, require_columns
 from salescast.sources.csv_lines import REQUIRED_COLUMNS
-from salescast.sources.storage import list_dir, path_exists, save_table, scratch_dir
+from salescast.sources.storage import job_dir, list_dir, path_exists, save_table
 from salescast.sources.tables import RAW_CSV_LINES, read_make_translations, read_raw_csv_lines
 
 # Series-hash chunks of the fit; each is one resumable unit of work.
@@ -114,7 +114,7 @@ def run_forecast_job_from_files(
     def load(folder: str) -> None:
         save_table(raw_in, posixpath.join(folder, "raw_sales"))
         stored = spark.read.parquet(posixpath.join(folder, "raw_sales"))
-        write_csv(stored, posixpath.join(folder, "raw_sales_copy"))
+        write_verified_copy(stored, posixpath.join(folder, "raw_sales_copy"))
 
     loaded = stage(spark, out_dir, "load", "raw_sales_copy", load)
     raw = spark.read.parquet(posixpath.join(loaded, "raw_sales"))
@@ -153,8 +153,11 @@ def run_forecast_stages(
 
 def forecast_job_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the whole job on the delivered ``raw_csv_lines`` and
-    ``make_translations`` tables in a fresh folder under the session's
-    checkpoint folder; returns the scoring summary."""
+    ``make_translations`` tables; returns the scoring summary.
+
+    Its folder under the session's checkpoint folder follows from the content of
+    the tables: a run on the same rows resumes, changed input starts anew."""
     lines = _read_input(lambda: read_raw_csv_lines(spark, base_dir), RAW_CSV_LINES)
     translations = _read_input(lambda: read_make_translations(spark, base_dir), "make_translations")
-    return run_forecast_job(spark, lines, translations, scratch_dir(spark, "forecast-job"))
+    content = [str(table_fingerprint(table)) for table in (lines, translations)]
+    return run_forecast_job(spark, lines, translations, job_dir(spark, "forecast-job", base_dir, *content))

@@ -1,8 +1,8 @@
 """Loading delivered CSV files (as a table of raw lines) into raw sales rows.
 
-``load_raw_csv_files`` and ``csv_file_dialects`` are lazy views over the
-``raw_csv_lines`` table; ``clean_sales_from_csv`` applies the cleaning rules
-to the loaded rows.  ``write_csv_load`` is the job that stores the parsed
+``load_raw_csv_files`` stores the rows of the ``raw_csv_lines`` table and
+``csv_file_dialects`` describes its files; ``clean_sales_from_csv`` applies the
+cleaning rules to the loaded rows.  ``write_csv_load`` is the job that stores the parsed
 rows, a verified copy and the per-file report, and names rejected files.
 """
 
@@ -15,20 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.operators import clean as C
+from salescast.plans.cleaning import write_clean_sales
 from salescast.sources import csv_lines as L
 from salescast.sources.csv_files import write_csv
-from salescast.sources.storage import materialize, save_table
+from salescast.sources.storage import materialize, save_table, scratch_dir
 from salescast.sources.tables import read_make_translations, read_raw_csv_lines
 
 log = logging.getLogger(__name__)
 
-# How many rejected file names a log line lists; the full list is stored.
-REJECTED_NAMES_IN_LOG = 20
-
 
 def load_raw_csv_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows of the accepted delivered CSV files, values as text."""
-    return L.load_csv_lines(read_raw_csv_lines(spark, base_dir))
+    """Rows of the accepted delivered CSV files, values as text, stored with a
+    verified copy; rejected files are named in the log."""
+    paths = write_csv_load(read_raw_csv_lines(spark, base_dir), scratch_dir(spark, "csv-load"))
+    return spark.read.parquet(paths["raw_sales"])
 
 
 def csv_file_dialects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,11 +37,14 @@ def csv_file_dialects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_sales_from_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean sales of the loaded CSV rows.  The rows are parsed once and
-    written to the shared checkpoint folder, so the dimension and the fact
-    branch of cleaning both read the stored rows instead of re-parsing."""
+    """Clean sales of the loaded CSV rows, stored with their make dimension.
+
+    The rows are parsed once and stored, so every cleaning step reads them
+    instead of parsing again."""
     raw = materialize(L.load_csv_lines(read_raw_csv_lines(spark, base_dir)), spark, "csv-rows")
-    return C.clean_sales(raw, read_make_translations(spark, base_dir))
+    folder, lookup = scratch_dir(spark, "csv-clean-sales"), read_make_translations(spark, base_dir)
+    paths = write_clean_sales(raw, lookup, folder, export=False, quarantine=False)
+    return spark.read.parquet(paths["clean_sales"]).select(*C.CLEAN_COLUMNS)
 
 
 def table_fingerprint(df: DataFrame) -> tuple[int, int]:
@@ -70,23 +73,27 @@ def write_csv_load(lines: DataFrame, out_dir: str) -> dict[str, str]:
     save_table(L.file_dialects(lines), paths["file_dialects"])
     dialects = spark.read.parquet(paths["file_dialects"])
     rejected = L.rejected_files(dialects)
-    n_rejected = rejected.count()
-    if n_rejected:
-        names = [f"{r.file_name} ({r.status})" for r in rejected.orderBy("file_name").limit(REJECTED_NAMES_IN_LOG).collect()]
-        log.warning("rejected %d CSV file(s): %s%s", n_rejected, ", ".join(names), " ..." if n_rejected > len(names) else "")
+    for row in rejected.orderBy("file_name").toLocalIterator():
+        log.warning("rejected CSV file %s: %s", row.file_name, row.status)
     if dialects.where(F.col("status") == "ok").limit(1).count() == 0:
         raise ValueError("no raw CSV file can be loaded: every file lacks a column or has over-long lines")
     save_table(L.load_csv_lines(lines), paths["raw_sales"])
     parsed = spark.read.parquet(paths["raw_sales"])
-    write_csv(parsed, paths["raw_sales_copy"])
+    write_verified_copy(parsed, paths["raw_sales_copy"])
+    return paths
+
+
+def write_verified_copy(stored: DataFrame, path: str) -> None:
+    """Write a stored table as CSV and check that it reads back the same, by
+    count and content checksum."""
+    write_csv(stored, path)
     copy = (
-        spark.read.option("header", True)
+        stored.sparkSession.read.option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .schema(parsed.schema)
-        .csv(paths["raw_sales_copy"])
+        .schema(stored.schema)
+        .csv(path)
     )
-    if table_fingerprint(copy) != table_fingerprint(parsed):
-        raise ValueError(f"CSV copy at {paths['raw_sales_copy']} does not match the parsed rows")
-    return paths
+    if table_fingerprint(copy) != table_fingerprint(stored):
+        raise ValueError(f"the CSV copy at {path} does not match the stored rows")

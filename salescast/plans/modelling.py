@@ -20,7 +20,7 @@ from salescast.operators import series as S
 from salescast.plans.cleaning import clean_sales_table
 from salescast.plans.series_prep import SERIES_CTE, splits_of
 from salescast.sources.csv_files import write_csv
-from salescast.sources.storage import materialize, save_table
+from salescast.sources.storage import materialize, save_table, scratch_dir
 
 log = logging.getLogger(__name__)
 
@@ -67,8 +67,12 @@ def stump_boosting_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def backtest_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every modelled row predicted by its series' winning boosted-tree setting."""
-    return M.predictions(fitted_grid(spark, base_dir))
+    """Every modelled row predicted by its series' winning boosted-tree setting.
+
+    The fit is stored once; the predictions are then stored sorted by series and
+    month.  Fails clearly when no series gets a prediction."""
+    found = materialize(M.predictions(fitted_grid(spark, base_dir)), spark, "fitted")
+    return materialize(M.require_predictions(found).orderBy("Make", "Body_Type", "Year_Month"), spark, "predictions")
 
 
 def model_grid_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,8 +96,9 @@ def series_models(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forecast_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """MAE, RMSE and N per series over Validation and Test rows."""
-    return E.score_series(backtest_predictions(spark, base_dir))
+    """MAE, RMSE and N per series over Validation and Test rows, stored from the
+    lowest MAE up."""
+    return materialize(E.best_series(E.score_series(backtest_predictions(spark, base_dir)), None), spark, "scores")
 
 
 def test_only_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,9 +112,16 @@ def best_series_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def chart_data_best5(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Actual and predicted units of the five best series, with title and file-safe name."""
+    """Actual and predicted units of the five best series, with title and file-safe name.
+
+    The data of each chart and the bands drawn behind them are stored as well."""
     pred = backtest_predictions(spark, base_dir)
-    return E.chart_data(pred, E.score_series(pred), 5)
+    scores = materialize(E.score_series(pred), spark, "scores")
+    data, folder = materialize(E.chart_data(pred, scores, 5), spark, "charts"), scratch_dir(spark, "chart-files")
+    save_table(data, posixpath.join(folder, "chart_data"), partition_by=("slug",))
+    best = E.best_series(scores, 5).select(*S.SERIES_KEYS)
+    save_table(S.split_bands(S.select_series(pred, best, at_most=5)), posixpath.join(folder, "chart_bands"))
+    return data
 
 
 def model_vs_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,18 +139,11 @@ def rescored_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.predict_with_models(modelled, models)
 
 
-def report_failures(status: DataFrame, sample: int = 20) -> int:
-    """Log series whose grid had failed settings (count and a bounded sample
-    of messages); returns the number of such series."""
-    failed = status.where(F.col("error").isNotNull())
-    n = failed.count()
-    if n:
-        shown = failed.orderBy("Make", "Body_Type").limit(sample).collect()
-        log.warning(
-            "%d series had failed fits: %s",
-            n,
-            "; ".join(f"{r.Make}/{r.Body_Type} ({r.status}): {r.error}" for r in shown),
-        )
+def report_failures(status: DataFrame) -> int:
+    """Log every series whose grid had failed settings; returns their number."""
+    failed, n = status.where(F.col("error").isNotNull()).orderBy("Make", "Body_Type"), 0
+    for n, row in enumerate(failed.toLocalIterator(), 1):
+        log.warning("failed fits for %s/%s (%s): %s", row.Make, row.Body_Type, row.status, row.error)
     return n
 
 
@@ -146,7 +151,7 @@ def write_forecast_outputs(fitted: DataFrame, out_dir: str) -> dict[str, str]:
     """Store, from a stored grid-fit output, under ``out_dir``: predictions
     (Parquet and a CSV sorted by Make, Body_Type, Year_Month), the winning
     models, grid errors, fit status, the scoring summary (sorted by MAE, then
-    key, one part) and, for the five best series, chart data (one folder per
+    key) and, for the five best series, chart data (one folder per
     chart) and split bands.  Fails clearly when no series got a prediction."""
     spark = fitted.sparkSession
     paths = {
@@ -171,7 +176,7 @@ def write_forecast_outputs(fitted: DataFrame, out_dir: str) -> dict[str, str]:
     save_table(M.grid_evaluation(fitted), paths["grid_evaluation"])
     save_table(M.fit_status(fitted), paths["fit_status"])
     report_failures(spark.read.parquet(paths["fit_status"]))
-    save_table(E.best_series(E.score_series(pred), None).coalesce(1), paths["scores"])
+    save_table(E.best_series(E.score_series(pred), None), paths["scores"])
     scores = spark.read.parquet(paths["scores"])
     save_table(E.chart_data(pred, scores, 5), paths["chart_data"], partition_by=("slug",))
     best5 = E.best_series(scores, 5).select(*S.SERIES_KEYS)

@@ -8,6 +8,8 @@ results in DuckDB SQL over views named after the tables.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.operators import clean as C
@@ -15,7 +17,7 @@ from salescast.operators import features as FE
 from salescast.operators import series as S
 from salescast.plans.cleaning import CLEAN_SALES_CTE, clean_sales_table
 from salescast.sources.csv_files import write_csv
-from salescast.sources.storage import save_table
+from salescast.sources.storage import materialize, save_table, scratch_dir
 
 SPLIT_COLUMNS = ("MakeID", "Make", "Body_Type", "Year_Month", "Units_Sold", "Split")
 FEATURE_COLUMNS = (*C.CLEAN_COLUMNS, *FE.TIME_FEATURES)
@@ -109,8 +111,8 @@ def eligible_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def series_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Months and rows per eligible series, longest histories first."""
-    return S.series_summary(clean_sales_table(spark, base_dir))
+    """Months and rows per eligible series, stored and returned longest histories first."""
+    return S.longest_first(materialize(S.series_summary(clean_sales_table(spark, base_dir)), spark, "series-summary"))
 
 
 def series_summary_top20(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -139,8 +141,12 @@ def time_features_per_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean rows with calendar features from the earliest month of the whole table."""
-    return FE.time_features_global(clean_sales_table(spark, base_dir)).select(*FEATURE_COLUMNS)
+    """Clean rows with calendar features from the earliest month of the whole
+    table, stored with a sorted CSV copy."""
+    folder = scratch_dir(spark, "features")
+    path = posixpath.join(folder, "features")
+    write_feature_table(clean_sales_table(spark, base_dir), path, posixpath.join(folder, "features_csv"))
+    return spark.read.parquet(path)
 
 
 def feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,6 +181,6 @@ def write_feature_table(clean: DataFrame, path: str, csv_path: str) -> None:
 
 
 def write_series_summary(clean: DataFrame, path: str) -> None:
-    """Store the series summary in its order (one sorted part)."""
-    save_table(S.series_summary(clean).coalesce(1), path)
+    """Store the series summary in its order: parts in name order hold ascending ranges."""
+    save_table(S.series_summary(clean), path)
 

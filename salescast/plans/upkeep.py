@@ -1,8 +1,10 @@
 """Continuous and incremental upkeep of clean sales over the delivered tables.
 
-Each function runs its job to completion in a fresh folder under the
-session's shared checkpoint folder and returns the resulting table; the
-results equal the batch cleaning and reports over the whole raw table.
+Each function runs its job to completion and returns the resulting table; the
+results equal the batch cleaning and reports over the whole raw table.  A job
+keeps its state under the session's shared checkpoint folder, in a folder of its
+own for each input, so a later run continues from there and the three streamed
+tables share one stream.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescast.plans.cleaning import CLEAN_SALES_SQL
 from salescast.plans.reporting import MAKE_MONTHLY_TOTALS_SQL, TOP_MAKES_REPORT_SQL
-from salescast.sources.storage import scratch_dir
+from salescast.sources.storage import job_dir
 from salescast.sources.tables import RAW_SALES, read_make_translations, read_raw_sales, table_path
 from salescast.streaming.clean_stream import read_sink, run_clean_stream
 from salescast.streaming.incremental import clean_from_ledger, merge_daily_batches
@@ -22,16 +24,13 @@ STREAMING_MAKE_MONTHLY_TOTALS_SQL = MAKE_MONTHLY_TOTALS_SQL
 STREAMING_TOP_MAKES_SQL = TOP_MAKES_REPORT_SQL
 INCREMENTAL_CLEAN_MERGE_SQL = CLEAN_SALES_SQL
 
-# Load days merged per commit by the incremental job (about a year).
-DAYS_PER_COMMIT = 366
-
 
 def _stream(spark: SparkSession, base_dir: str):
     return run_clean_stream(
         spark,
         table_path(base_dir, RAW_SALES),
         read_make_translations(spark, base_dir),
-        scratch_dir(spark, "clean-stream"),
+        job_dir(spark, "clean-stream", base_dir),
     )
 
 
@@ -56,7 +55,6 @@ def incremental_clean_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     ledger = merge_daily_batches(
         read_raw_sales(spark, base_dir),
         translations,
-        scratch_dir(spark, "clean-merge"),
-        days_per_commit=DAYS_PER_COMMIT,
+        job_dir(spark, "clean-merge", base_dir),
     )
     return clean_from_ledger(ledger, translations)

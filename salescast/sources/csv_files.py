@@ -1,20 +1,24 @@
 """CSV files in and out.
 
 ``read_csv`` reads comma- or semicolon-separated text with a header, in UTF-8
-or, when the bytes are not valid UTF-8, ISO-8859-1.  Both the encoding and the
-delimiter are probed once per call with distributed scans; one call uses one
-dialect for all of its files.  ``write_csv`` writes a new folder of CSV parts
+or, when the bytes are not valid UTF-8, ISO-8859-1.  The encoding is probed once
+per call, delimiter and columns for each header.  ``write_csv`` writes a new folder of CSV parts
 with a header, optionally globally sorted.
 """
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from salescast.functions.text import NULL_TOKENS
 
+
 def python_title(name: str) -> str:
     """Title-case a header name: a letter at the start or after a non-letter
     is upper case, other letters lower (``year_month`` -> ``Year_Month``)."""
@@ -26,11 +30,6 @@ def python_title(name: str) -> str:
     return "".join(out)
 
 
-def normalize_headers(df: DataFrame) -> DataFrame:
-    """Title-case every column name of a freshly read raw table."""
-    return df.toDF(*[python_title(c) for c in df.columns])
-
-
 def require_columns(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Fail early, naming the absent columns, when ``df`` lacks any of ``columns``."""
     missing = [c for c in columns if c not in df.columns]
@@ -50,49 +49,61 @@ def detect_encoding(spark: SparkSession, path: str) -> str:
     return "ISO-8859-1" if bad else "UTF-8"
 
 
-def detect_delimiter(spark: SparkSession, path: str, encoding: str) -> str:
-    """';' when the header line has a ';' and no ',' outside quotes, else ','."""
-    header = spark.read.option("encoding", encoding).text(path).limit(1).collect()
-    if not header:
-        return ","
-    text = header[0][0] or ""
-    unquoted = "".join(part for i, part in enumerate(text.split('"')) if i % 2 == 0)
-    return ";" if ";" in text and "," not in unquoted else ","
+def headers(spark: SparkSession, path: str, encoding: str) -> dict[str, list[str]]:
+    """The header lines found under ``path``, each with the files that start with it.
+
+    One row for each file is collected, as many as a listing of the folder holds."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("at"),
+        F.decode(F.col("value").cast("binary"), encoding).alias("line"),
+    )
+    found: dict[str, list[str]] = {}
+    for row in lines.groupBy("file").agg(F.min_by("line", "at").alias("line")).orderBy("file").collect():
+        found.setdefault(row.line.removeprefix("\ufeff").rstrip("\r"), []).append(unquote(row.file))
+    return found
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = None,
-    null_tokens: tuple[str, ...] = NULL_TOKENS,
-) -> DataFrame:
+def header_delimiter(header: str) -> str:
+    """';' when the header has a ';' and no ',' outside quotes, else ','."""
+    unquoted = "".join(part for i, part in enumerate(header.split('"')) if i % 2 == 0)
+    return ";" if ";" in header and "," not in unquoted else ","
+
+
+def read_csv(spark: SparkSession, path: str, null_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """Read CSV text with a header into a DataFrame with title-cased columns.
 
-    Without a schema every column is read as text (types are decided by the
-    cleaning rules, not by inference).  Empty fields and ``null_tokens`` give
-    null.  A missing path fails with Spark's path-not-found error.
+    Every column is read as text (types are decided by the cleaning rules, not by
+    inference).  Files may differ in delimiter, columns and their order: each is
+    read by its own header, and columns that it lacks are null.  Short lines end
+    in nulls; lines with more fields than the header fail, naming their files.
+    Empty fields and ``null_tokens`` give null.  A missing path fails with Spark's
+    path-not-found error.
     """
     encoding = detect_encoding(spark, path)
-    delimiter = detect_delimiter(spark, path, encoding)
-    reader = (
-        spark.read.option("header", True)
-        .option("sep", delimiter)
-        .option("encoding", encoding)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-    )
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = normalize_headers(reader.csv(path))
-    return df.select(
-        *[
-            F.when(F.col(f"`{c}`").isin(*null_tokens), F.lit(None).cast(t.dataType)).otherwise(F.col(f"`{c}`")).alias(c)
-            if isinstance(t.dataType, StringType)
-            else F.col(f"`{c}`")
-            for c, t in zip(df.columns, df.schema.fields)
-        ]
-    )
+    tables, long = [], []
+    for header, files in headers(spark, path, encoding).items():
+        delimiter = header_delimiter(header)
+        names = [python_title(name) for name in next(csv.reader([header], delimiter=delimiter))]
+        schema = StructType([StructField(name, StringType()) for name in [*names, "_surplus"]])
+        rows = (
+            spark.read.schema(schema)
+            .option("header", True)
+            .option("sep", delimiter)
+            .option("encoding", encoding)
+            .option("quote", '"')
+            .option("escape", '"')
+            .csv(files)
+        )
+        over = rows.where(F.col("_surplus").isNotNull()).select(F.col("_metadata.file_path").alias("file")).distinct()
+        long += [unquote(row.file) for row in over.collect()]
+        columns = [F.col(f"`{name}`") for name in names]
+        tables.append(rows.select(*(F.when(~c.isin(*null_tokens), c).alias(n) for c, n in zip(columns, names))))
+    if long:
+        raise ValueError(f"lines with more fields than the header in {', '.join(sorted(long))}")
+    if not tables:
+        raise ValueError(f"no header in {path}")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
 def write_csv(df: DataFrame, path: str, order_by: tuple[str, ...] = ()) -> None:

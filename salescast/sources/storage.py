@@ -1,4 +1,4 @@
-"""Table sinks, stage reloads and the shared working folder.
+"""Table sinks and the shared working folder.
 
 Intermediate results that cut lineage go to the shared checkpoint folder the
 cluster names in ``spark.checkpoint.dir``; nothing is written to a
@@ -7,36 +7,40 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
-import logging
+import hashlib
 import posixpath
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
-log = logging.getLogger(__name__)
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  A
-    session with neither falls back to a folder under the session's
-    warehouse directory, the place the cluster already shares for tables --
-    never a machine-local temporary folder.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  On a
+    cluster one of them must be set, as executors share no other folder.  A
+    local session, where all tasks see the same disk, may use its warehouse.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = posixpath.join(warehouse, "_salescast_checkpoints")
-        log.warning("%s is not set; using %s", CHECKPOINT_DIR_KEY, root)
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
+        root = posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "_salescast_checkpoints")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
 
 
+def job_dir(spark: SparkSession, purpose: str, *inputs: str) -> str:
+    """The folder in which a job on these inputs keeps its state, the same for
+    every run, so that a later run continues from there."""
+    key = hashlib.sha256("\n".join(inputs).encode()).hexdigest()[:16]
+    return posixpath.join(checkpoint_root(spark), f"{purpose}-{key}")
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return posixpath.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
@@ -51,14 +55,6 @@ def save_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     writer.parquet(path)
 
 
-def load_stage(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Reload a saved stage; a declared schema skips footer inference."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def materialize(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 

@@ -1,25 +1,24 @@
-"""Incremental upkeep of the clean sales table, one load day at a time.
-
-Raw rows are grouped into batches by the UTC calendar day of ``Loaded_At``,
-oldest first (rows without a load time form a last batch).  Merging a batch
-is an upsert with "largest units wins" per deduplication key:
-``union(state, batch)`` aggregated by key with ``max`` -- associative and
-idempotent, so a batch merged twice changes nothing.  Each commit writes a
-new state version, rewrites the make dimension when new names arrived, and
-records the days it covers in a ledger; a restarted run skips committed days
-and resumes from the last commit.
-
-Several consecutive days may share one commit (``days_per_commit``): the
-result is the same as merging them one by one, with far fewer jobs.  Each
-batch reads only its days: the load-time range filter is pushed into the
-Parquet scan, which skips row groups outside it.
+"""Incremental upkeep of the clean sales table by load day.
+
+Raw rows form one batch for each UTC calendar day of ``Loaded_At``; rows without
+a load time form one more.  The ledger holds a record of every merged day: how
+many rows it had and their checksum.  A run merges the days that are new or have
+changed since, so rows that arrive late for a merged day are not lost, and skips
+all others.
+
+Merging is an upsert with "largest units wins" per deduplication key:
+``union(state, batches)`` aggregated by key with ``max``.  It gives the same for
+any order and any repetition, so all pending days are merged by one job and
+their records are committed together, with the new state and, when new names
+arrived, the new make dimension.  A run that stops before its commit leaves the
+last one in force.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.functions import utc_day
@@ -31,25 +30,25 @@ from salescast.streaming.versioned import Ledger, write_version
 NO_DAY = "none"
 
 
-def load_days(raw: DataFrame) -> list[str]:
-    """Distinct UTC load days of ``raw`` in order, as ISO text; ``NO_DAY``
-    last when some rows have no load time.  One small aggregate."""
-    days = raw.select(utc_day(F.col("Loaded_At")).alias("d")).distinct().collect()
-    named = sorted(r.d.isoformat() for r in days if r.d is not None)
-    if any(r.d is None for r in days):
-        named.append(NO_DAY)
-    return named
+def load_days(raw: DataFrame) -> dict[str, list]:
+    """Row count and checksum of each load day of ``raw``, by ISO date; rows
+    without a load time count under ``NO_DAY``.  One row per day is collected."""
+    day = F.coalesce(utc_day(F.col("Loaded_At")).cast("string"), F.lit(NO_DAY))
+    checksum = F.sum(F.xxhash64("Make", "Body_Type", "Year_Month", "Units_Sold").cast("decimal(38,0)"))
+    days = raw.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("n"), checksum.cast("string").alias("checksum"))
+    return {r.day: [r.n, r.checksum] for r in days.orderBy("day").collect()}
 
 
-def _day_filter(days: list[str]) -> F.Column:
-    """Rows loaded on one of ``days`` (contiguous ranges become range filters
-    that reach the Parquet scan)."""
-    if days == [NO_DAY]:
-        return F.col("Loaded_At").isNull()
-    start = dt.datetime.fromisoformat(days[0]).replace(tzinfo=dt.timezone.utc)
-    end = dt.datetime.fromisoformat(days[-1]).replace(tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
-    in_range = (F.col("Loaded_At") >= F.lit(start)) & (F.col("Loaded_At") < F.lit(end))
-    return in_range & utc_day(F.col("Loaded_At")).isin([dt.date.fromisoformat(d) for d in days])
+def _of_days(days: list[str]) -> Column:
+    """Rows loaded on one of ``days``; their range reaches the Parquet scan."""
+    loaded, dated = F.col("Loaded_At"), [dt.date.fromisoformat(d) for d in days if d != NO_DAY]
+    wanted = loaded.isNull() if NO_DAY in days else F.lit(False)
+    if dated:
+        first, last = (
+            dt.datetime.combine(d, dt.time(), dt.timezone.utc) for d in (min(dated), max(dated) + dt.timedelta(days=1))
+        )
+        wanted |= (loaded >= F.lit(first)) & (loaded < F.lit(last)) & utc_day(loaded).isin(dated)
+    return wanted
 
 
 def merge_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -58,38 +57,29 @@ def merge_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     return combined.groupBy(*STATE_KEYS).agg(F.max("Units_Sold").alias("Units_Sold"))
 
 
-def merge_daily_batches(
-    raw: DataFrame, translations: DataFrame, state_dir: str, days_per_commit: int = 1
-) -> Ledger:
-    """Merge every not yet committed load day of ``raw`` into the state
-    under ``state_dir``; returns the ledger."""
+def merge_daily_batches(raw: DataFrame, translations: DataFrame, state_dir: str) -> Ledger:
+    """Merge every new or changed load day of ``raw`` into the state under
+    ``state_dir``; returns the ledger."""
     spark: SparkSession = raw.sparkSession
     ledger = Ledger(spark, state_dir)
-    records = ledger.records()
-    done = {d for r in records for d in r["days"]}
-    pending = [d for d in load_days(raw) if d not in done]
-    dated_days = [d for d in pending if d != NO_DAY]
-    groups = [dated_days[i : i + days_per_commit] for i in range(0, len(dated_days), days_per_commit)]
-    if NO_DAY in pending:
-        groups.append([NO_DAY])
-    latest = records[-1] if records else None
-    for days in groups:
-        sequence = (latest["sequence"] + 1) if latest else 0
-        batch = dedup_aggregate(raw.where(_day_filter(days)))
-        state = spark.read.parquet(latest["state"]) if latest else None
-        state_path = write_version(merge_state(state, batch), ledger.new_data_path("state", sequence))
-        new_state = spark.read.parquet(state_path)
-        names = new_state.select(F.col("_make").alias("Make")).distinct()
-        # Keys are never removed, so the name set grew iff its size grew.
-        n_names = names.count()
-        dimension_path = latest["dimension"] if latest else None
-        if dimension_path is None or n_names != latest["names"]:
-            dimension_path = write_version(
-                D.make_dimension(names, translations, known_names=n_names),
-                ledger.new_data_path("make_dimension", sequence),
-            )
-        ledger.commit(sequence, {"days": days, "state": state_path, "dimension": dimension_path, "names": n_names})
-        latest = ledger.latest()
+    latest = ledger.latest()
+    merged, found = latest["days"] if latest else {}, load_days(raw)
+    pending = [day for day, content in found.items() if merged.get(day) != content]
+    if not pending:
+        return ledger
+    sequence = latest["sequence"] + 1 if latest else 0
+    state = spark.read.parquet(latest["state"]) if latest else None
+    batches = dedup_aggregate(raw.where(_of_days(pending)))
+    state_path = write_version(merge_state(state, batches), ledger.new_data_path("state", sequence))
+    names = spark.read.parquet(state_path).select(F.col("_make").alias("Make")).distinct()
+    # keys are never removed, so the name set grew if and only if its size grew
+    n_names = names.count()
+    dimension_path = latest["dimension"] if latest else None
+    if dimension_path is None or n_names != latest["names"]:
+        path = ledger.new_data_path("make_dimension", sequence)
+        dimension_path = write_version(D.make_dimension(names, translations), path)
+    days = merged | {day: found[day] for day in pending}
+    ledger.commit(sequence, {"days": days, "state": state_path, "dimension": dimension_path, "names": n_names})
     return ledger
 
 

@@ -87,7 +87,7 @@ def test_dimension_numbers_all_names_null_first_binary_order(spark):
 
 def test_dense_ids_across_many_partitions(spark):
     names = spark.createDataFrame([(f"n{i:04d}",) for i in range(500)] + [(None,)], "Name string")
-    ids = D.dense_ids(names, "Name", "Id", partitions=7).orderBy("Id").collect()
+    ids = D.dense_ids(names.repartition(7), "Name", "Id").orderBy("Id").collect()
     assert [r.Id for r in ids] == list(range(1, 502))
     assert ids[0].Name is None and [r.Name for r in ids[1:]] == sorted(f"n{i:04d}" for i in range(500))
 
@@ -105,11 +105,16 @@ def test_split_sizes(spark):
     }
 
 
-def test_dense_ids_single_task_path_agrees(spark):
-    names = spark.createDataFrame([(f"n{i:04d}",) for i in range(300)] + [(None,)], "Name string")
-    scalable = D.dense_ids(names, "Name", "Id", partitions=5).collect()
-    bounded = D.dense_ids(names, "Name", "Id", known_rows=301).collect()
-    assert sorted(map(tuple, scalable), key=repr) == sorted(map(tuple, bounded), key=repr)
+def test_dense_ids_do_not_depend_on_the_plan(spark):
+    names = [None, "", "a", "É", "汽车", *(f"{chr(97 + i % 26)}{i:05d}" for i in range(50_000))]
+    table = spark.createDataFrame([(n,) for n in names], "Name string").repartition(7)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = {r.Name: r.Id for r in D.dense_ids(table, "Name", "Id").collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    ordered = sorted(names, key=lambda n: (n is not None, (n or "").encode()))
+    assert got == {n: i for i, n in enumerate(ordered, 1)}
 
 
 def test_exact_duplicates_both_paths(spark):

@@ -34,6 +34,23 @@ def test_latin1_semicolon_file(spark):
     assert [tuple(r) for r in df.collect()] == [("Élan", "Sedan", "2021/02", "12,5")]
 
 
+def test_files_with_their_own_headers(spark):
+    folder = tempfile.mkdtemp(prefix="csv files-")
+    write_file(folder, "a.csv", "Make,Body_Type,Units_Sold\nA,SUV,7\nB,SUV\n", "utf-8")
+    write_file(folder, "b.csv", "units_sold;region;make\n8;north;C\n", "utf-8")
+    got = read_csv(spark, folder).select("Make", "Body_Type", "Units_Sold", "Region").collect()
+    assert {tuple(r) for r in got} == {("A", "SUV", "7", None), ("B", "SUV", None, None), ("C", None, "8", "north")}
+
+
+def test_lines_with_surplus_fields_name_their_file(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    write_file(folder, "good.csv", "Make,Units_Sold\nA,7\n", "utf-8")
+    write_file(folder, "long.csv", "Make,Units_Sold\nA,1,234\n", "utf-8")
+    with pytest.raises(ValueError, match="long.csv") as error:
+        read_csv(spark, folder)
+    assert "good.csv" not in str(error.value)
+
+
 def test_missing_file_and_missing_column(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     with pytest.raises(Exception):

@@ -54,26 +54,25 @@ def test_incremental_merge_resumes_and_equals_batch(spark, small_dir):
     translations = read_make_translations(spark, small_dir)
     state = tempfile.mkdtemp(prefix="merge-")
     days = load_days(raw)
-    half = days[len(days) // 2]
+    half = sorted(days)[len(days) // 2]
     early = raw.where(F.to_date(F.col("Loaded_At")) <= F.lit(half))
-    first = merge_daily_batches(early, translations, state, days_per_commit=200)
-    n_first = len(first.records())
+    first = merge_daily_batches(early, translations, state)
     assert rows(clean_from_ledger(first, translations)) == rows(C.clean_sales(early, translations))
-    ledger = merge_daily_batches(raw, translations, state, days_per_commit=200)
-    records = ledger.records()
-    assert len(records) > n_first
-    covered = [d for r in records for d in r["days"]]
-    assert sorted(covered) == sorted(days) and len(covered) == len(set(covered))
+    ledger = merge_daily_batches(raw, translations, state)
+    assert ledger.latest()["days"] == days
     assert rows(clean_from_ledger(ledger, translations)) == rows(C.clean_sales(raw, translations))
     # running again commits nothing new
-    assert len(merge_daily_batches(raw, translations, state, days_per_commit=200).records()) == len(records)
+    assert len(merge_daily_batches(raw, translations, state).records()) == len(ledger.records()) == 2
 
 
-def test_single_day_batches_equal_batch(spark, small_dir):
-    raw = read_raw_sales(spark, small_dir)
-    translations = read_make_translations(spark, small_dir)
-    some_days = load_days(raw)[:12]
-    subset = raw.where(F.to_date("Loaded_At").isin(some_days))
-    ledger = merge_daily_batches(subset, translations, tempfile.mkdtemp(prefix="merge-"), days_per_commit=1)
-    assert [r["days"] for r in ledger.records()] == [[d] for d in some_days]
-    assert rows(clean_from_ledger(ledger, translations)) == rows(C.clean_sales(subset, translations))
+def test_rows_that_arrive_later_for_a_merged_day_are_merged(spark):
+    columns = "Make string, Body_Type string, Year_Month string, Units_Sold string, Loaded_At string"
+    sent = [("A", "SUV", "2020-01", "5", "2020-02-01 08:00:00"), ("C", "SUV", "2020-01", "1", None)]
+    late = [("B", "SUV", "2020-01", "7", "2020-02-01 20:00:00"), ("A", "SUV", "2020-01", "9", None)]
+    translations = spark.createDataFrame([], "Make string, Make_English string")
+    state = tempfile.mkdtemp(prefix="merge-")
+    for delivered in (sent, sent + late):
+        raw = spark.createDataFrame(delivered, columns).withColumn("Loaded_At", F.col("Loaded_At").cast("timestamp"))
+        ledger = merge_daily_batches(raw, translations, state)
+        assert rows(clean_from_ledger(ledger, translations)) == rows(C.clean_sales(raw, translations))
+    assert {day: content[0] for day, content in ledger.latest()["days"].items()} == {"2020-02-01": 2, "none": 2}
