@@ -21,7 +21,7 @@ def test_packed_ids_come_back(spark):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = [r for r in documents() if r[0] is not None]
-    rows = [(2**60 + i, *r[1:]) for i, r in enumerate(rows)] + [(None, "x", "", "", ""), (900, "it's A<|endoftext|>b\tc\x1cd 12 İ ñ", "", "", "")]
+    rows = [(2**60 + i, *r[1:]) for i, r in enumerate(rows)] + [(None, "x", "", "", ""), (900, "it's A<|endoftext|>b <| <|endoftext| |>\tc\x1cd 12 İ ñ", "", "", "")]
     packed = packing.packed_sequences(spark, spark.createDataFrame(rows, SCHEMA).repartition(3), path, size=512)
     got = packed.where("doc_id is not null").toPandas()
     encode = Tokenizer.from_file(path).encode
