@@ -12,8 +12,10 @@ Documents are compared as sets of word shingles.
    allowed miss.  The best survivor of a class is verified on the full sets.
 4. Once these links are contracted, the members of a bucket that still belong
    to different components are compared with each other in the same way, so
-   that no link between different texts is lost, though a crowd of near copies
-   never meets itself pair by pair.
+   that no link between different texts is lost.  Exact bounds keep most
+   hopeless pairs from being made: shingles that no other member has cannot be
+   shared, and the parities of two sets differ in no more bits than the sets do
+   in shingles.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from salescast.sources.storage import materialize
 ROWS_PER_BAND = 6
 MISS = 1e-6
 BATCH = 30
+PARITY_WORDS = 8
 
 
 def band_count(similarity: float, rows: int = ROWS_PER_BAND, miss: float = MISS) -> int:
@@ -65,6 +68,13 @@ def signature(items: np.ndarray, length: int) -> np.ndarray:
     return mix(least).astype(np.uint16)
 
 
+def parities(items: np.ndarray) -> np.ndarray:
+    """Whether each of 512 slots gets an odd number of the fingerprints, as bits."""
+    slots = mix(items) % np.uint64(64 * PARITY_WORDS)
+    odd = np.bincount(slots.astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _set_key(items: np.ndarray) -> tuple[int, int]:
     """A 128-bit fingerprint of a set."""
     return (
@@ -132,6 +142,48 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "xa", "xb").mapInPandas(verify, "a long, b long")
 
 
+def _across_components(spark: SparkSession, placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that share a bucket, lie in different components and may be similar enough.
+
+    Two sets of n and m shingles are similar enough if they share at least
+    percent / (100 + percent) of n + m, and so differ in few enough.
+    """
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    nodes = placed.join(mixed.where("low < high").select("bucket"), "bucket")
+    nodes = nodes.groupBy("node", "n", "component").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
+    nodes = materialize(nodes.join(sets, "node"), spark, "open-sets")
+
+    def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for node, items in zip(batch["node"], batch["items"], strict=True):
+                yield pd.DataFrame({"node": node, "shingle": np.frombuffer(items, np.int64)})
+
+    seen = nodes.select("node", "items").mapInPandas(single, "node long, shingle long")
+    seen = seen.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    own = seen.where("node = last").groupBy("node").agg(F.count("*").alias("own"))
+    nodes = nodes.join(own, "node", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
+    members = nodes.where(100 * F.col("common") >= percent * F.col("n")).select(
+        "node", "n", "component", "common", "parity", "buckets", F.posexplode("buckets").alias("at", "bucket")
+    )
+    # a pair is made in the first bucket that it shares
+    members = members.withColumn("before", F.expr("slice(buckets, 1, at)")).drop("buckets", "at")
+    members = materialize(members, spark, "open-bands")
+
+    other = members.select("bucket", *(F.col(c).alias(f"{c}_b") for c in members.columns if c != "bucket"))
+    both = F.col("n") + F.col("n_b")
+    differing = sum(
+        F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_WORDS)
+    )
+    return (
+        members.join(other, "bucket")
+        .where(F.col("component") < F.col("component_b"))
+        .where((100 + percent) * F.least("common", "common_b") >= percent * both)
+        .where((100 + percent) * differing <= (100 - percent) * both)
+        .where(~F.arrays_overlap("before", "before_b"))
+        .select(F.col("node").alias("a"), F.col("node_b").alias("b"))
+    )
+
+
 def near_duplicate_groups(
     spark: SparkSession, documents: DataFrame, percent: int = 80, shingle_words: int = 5
 ) -> DataFrame:
@@ -178,13 +230,7 @@ def near_duplicate_groups(
 
     placed = shared.join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = materialize(placed.select("bucket", "node", "n", "component"), spark, "placed-bands")
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = placed.join(mixed.where("low < high").select("bucket"), "bucket")
-    other = placed.select("bucket", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
-    across = placed.join(other, "bucket").where(
-        (F.col("component") < F.col("cb")) & (100 * F.least("n", "nb") >= percent * F.greatest("n", "nb"))
-    )
-    across = across.select(F.col("node").alias("a"), "b").distinct()
+    across = _across_components(spark, placed, sets, percent)
     links = links.unionByName(_verified(_sieve(across, classes, similarity, length).select("a", "b"), sets, percent))
     reached = connected_components(spark, materialize(links, spark, "links"))
 
@@ -204,7 +250,7 @@ def near_duplicate_groups(
 
 
 def _full_sets(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """(node, items): the sorted shingle fingerprints of the wanted classes."""
+    """(node, items, parity): the sorted shingle fingerprints of the wanted classes."""
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -212,12 +258,13 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
             for text, node, a, b in batch[["text", "node", "set_a", "set_b"]].itertuples(index=False):
                 items = shingles(text, size)
                 if len(items) and _set_key(items) == (a, b):  # another text may have the same doc_id
-                    rows.append((node, items.tobytes()))
-            yield pd.DataFrame(rows, columns=["node", "items"]).drop_duplicates("node")
+                    rows.append((node, items.tobytes(), parities(items)))
+            yield pd.DataFrame(rows, columns=["node", "items", "parity"]).drop_duplicates("node")
 
     wanted = wanted.select(F.col("id").alias("doc_id"), "node", "set_a", "set_b")
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
-    return texts.mapInPandas(build, "node long, items binary").groupBy("node").agg(F.first("items").alias("items"))
+    built = texts.mapInPandas(build, "node long, items binary, parity array<long>")
+    return built.groupBy("node").agg(F.first("items").alias("items"), F.first("parity").alias("parity"))
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
