@@ -10,9 +10,10 @@ Documents are compared as sets of word shingles.
    signatures of a pair are compared batch by batch, and the pair is dropped
    as soon as the posterior chance that it is similar enough falls below the
    allowed miss.  The best survivor of a class is verified on the full sets.
-4. Once these links are contracted, the members of a bucket that still belong
-   to different components are compared with each other in the same way, so
-   that no link between different texts is lost.  Exact bounds keep most
+4. Once these links are contracted, buckets that still hold several components
+   are paired once more with their most central member.
+5. Members that even then belong to different components are compared with each
+   other in the same way, so that no link between different texts is lost.  Exact bounds keep most
    hopeless pairs from being made: shingles that no other member has cannot be
    shared, and the parities of two sets differ in no more bits than the sets do
    in shingles.
@@ -142,11 +143,22 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "xa", "xb").mapInPandas(verify, "a long, b long")
 
 
-def _across_components(spark: SparkSession, placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that share a bucket, lie in different components and may be similar enough.
+def _star_links(stars: DataFrame, classes: DataFrame, sets: DataFrame, percent: int, length: int) -> DataFrame:
+    """For each b of the pairs (a, b), the one with the most equal signature values, if it is a link."""
+    alike = _sieve(stars, classes, percent / 100, length)
+    return _verified(alike.groupBy("b").agg(F.max_by("a", "matches").alias("a")), sets, percent)
 
-    Two sets of n and m shingles are similar enough if they share at least
-    percent / (100 + percent) of n + m, and so differ in few enough.
+
+def _placed(members: DataFrame, reached: DataFrame) -> DataFrame:
+    """``members`` with their component, which is the node itself where no link leads to it."""
+    return members.join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _open_members(spark: SparkSession, placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Members of buckets with several components that may still find a link.
+
+    ``common`` counts a member's shingles that another one has too, and
+    ``before`` lists its earlier buckets.
     """
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     nodes = placed.join(mixed.where("low < high").select("bucket"), "bucket")
@@ -167,8 +179,28 @@ def _across_components(spark: SparkSession, placed: DataFrame, sets: DataFrame,
     )
     # a pair is made in the first bucket that it shares
     members = members.withColumn("before", F.expr("slice(buckets, 1, at)")).drop("buckets", "at")
-    members = materialize(members, spark, "open-bands")
+    return materialize(members, spark, "open-bands")
+
 
+def _central_stars(members: DataFrame) -> DataFrame:
+    """(a, b): members beside the one of their bucket with the fewest shingles of its own.
+
+    It is the closest to what a crowd of near copies was made from, so most of
+    the crowd is linked with it.
+    """
+    centre = members.groupBy("bucket").agg(
+        F.max(F.struct(F.expr("common / n"), F.col("node").alias("a"), F.col("component").alias("c"))).alias("centre")
+    )
+    stars = members.join(centre.select("bucket", "centre.a", "centre.c"), "bucket").where("component <> c")
+    return stars.select("a", F.col("node").alias("b")).distinct()
+
+
+def _across_components(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that share a bucket, lie in different components and may be similar enough.
+
+    Two sets of n and m shingles are similar enough if they share at least
+    percent / (100 + percent) of n + m, and so differ in few enough.
+    """
     other = members.select("bucket", *(F.col(c).alias(f"{c}_b") for c in members.columns if c != "bucket"))
     both = F.col("n") + F.col("n_b")
     differing = sum(
@@ -224,13 +256,15 @@ def near_duplicate_groups(
     sets = materialize(_full_sets(documents, wanted, shingle_words), spark, "candidate-sets")
 
     stars = shared.where("leader <> node").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    best = _sieve(stars, classes, similarity, length).groupBy("b").agg(F.max_by("a", "matches").alias("a"))
-    links = materialize(_verified(best, sets, percent), spark, "star-links")
-    reached = connected_components(spark, links)
+    links = materialize(_star_links(stars, classes, sets, percent, length), spark, "star-links")
+    placed = materialize(_placed(shared, connected_components(spark, links)), spark, "placed-bands")
+
+    members = _open_members(spark, placed, sets, percent)
+    central = _star_links(_central_stars(members), classes, sets, percent, length)
+    links = materialize(links.unionByName(central), spark, "star-links")
+    members = materialize(_placed(members.drop("component"), connected_components(spark, links)), spark, "open-bands")
 
-    placed = shared.join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = materialize(placed.select("bucket", "node", "n", "component"), spark, "placed-bands")
-    across = _across_components(spark, placed, sets, percent)
+    across = _across_components(members, percent)
     links = links.unionByName(_verified(_sieve(across, classes, similarity, length).select("a", "b"), sets, percent))
     reached = connected_components(spark, materialize(links, spark, "links"))
 
