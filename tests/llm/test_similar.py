@@ -42,6 +42,27 @@ def test_near_copies(spark):
     assert sorted((tuple(r)[:4] for r in got), key=repr) == sorted(wanted, key=repr)
 
 
+def test_crowd_of_near_copies(spark):
+    """Copies of one text with ever more words replaced: some chains of links, some strays."""
+    rng = random.Random(3)
+    words, rows = sentence(rng, 160).split(), []
+    for i in range(90):
+        copy = list(words)
+        for at in rng.sample(range(len(words)), i % 6):
+            copy[at] = f"new{rng.randint(0, 40)}"
+        rows.append((i, " ".join(copy)))
+    sets = [_shingles(t, _ascii_lower) for _, t in rows]
+    group = list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 85 * len(a | b):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 2 < len(set(group)) < 60
+    got = near_duplicate_groups(spark, spark.createDataFrame(rows, "doc_id long, text string"), percent=85)
+    assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(group))
+
+
 def test_rare_misses():
     assert (1 - 0.85**6) ** band_count(0.85) <= 1e-6
     needed = least_matches(0.8, 60, batch=20)
