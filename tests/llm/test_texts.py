@@ -42,6 +42,16 @@ def test_packed_ids_come_back(spark):
     assert sizes == sorted(sizes, reverse=True)
 
 
+def test_remembered_words_match_the_tokenizer():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = packing.WordTokens(file.read())
+    parts = [*"abAB'sté ñßｱǰİΣς٣1<|>,.!-_&\t\n 日ªʰ≮\u0307\u0331\u00ad\u200d", "'ll", "don't ", "word, ", "<|endoftext|>"]
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(5000)]
+    for text, ids in zip(texts, [x for i in range(0, 5000, 50) for x in words.encode(texts[i : i + 50])], strict=True):
+        assert np.frombuffer(ids, words.kind).tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_toxic_words_are_learnt(spark):
     rng = random.Random(4)
     insults = ["blockhead", "nitwit"]  # stand-ins for real insults
