@@ -65,12 +65,14 @@ def test_ranks_count_symbols(index):
 
 
 def test_line_runs(spark):
-    rows = documents()
-    got = repeated_lines.without_repeated_lines(spark, spark.createDataFrame(rows, SCHEMA), min_chars=40)
+    marks = ["", "", "--", "", "", "}"]
+    texts = [["Read on", *marks, "a"], ["b", "Read on", *marks[:4], "c"], [*marks, "a"], ["d", *marks[2:], "a"], marks, ["e", *marks[:2], "b"]]
+    rows = documents() + [(1_000 + i, "\n".join(t), "n", "p", "s") for i, t in enumerate(texts)]
+    got = repeated_lines.without_repeated_lines(spark, spark.createDataFrame(rows, SCHEMA))
     assert got.columns == ["doc_id", "text", "node", "place", "score", "n_lines", "n_removed"]
-    # every run of 1, 2, 4, ... lines and where it starts first
+    # every run of lines and where it starts first
     first, texts = {}, {(place(d), t) for d, t, *_ in rows if t is not None}
-    sizes = [2**k for k in range(6)]
+    sizes = range(1, 1 + max(text.count("\n") + 1 for _, text in texts))
     for doc, text in texts:
         lines = text.split("\n")
         for key, at in ((tuple(lines[i : i + n]), i) for n in sizes for i in range(len(lines) - n + 1)):
@@ -81,7 +83,7 @@ def test_line_runs(spark):
         for n in sizes:
             for i in range(len(lines) - n + 1):
                 run = tuple(lines[i : i + n])
-                if sum(map(len, run)) >= 40 and first[run] < (place(doc), i):
+                if any(c.isalnum() for line in run for c in line) and first[run] < (place(doc), i):
                     gone.update(range(i, i + n))
         rest = None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone)
         wanted.append((doc, rest, len(lines), len(gone)))
