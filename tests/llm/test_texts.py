@@ -126,6 +126,24 @@ def test_page_texts(spark):
     assert all(r.n_chars == len(r.text) for r in got.values())
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='has-sidebar'><div class=menu>m</div><article>{}</article></body>",
+        "<div class='has-sidebar'><nav>m</nav><article>{}</article><div id=comments><article>c</article></div></div><p>end</p>",
+        "<article class='post comment-open'>{}<div class=share>s</div></article><footer>f</footer>",
+        "<form><div class='with-header'><div class=header>h</div><div class=story>{}</div></div></form>",
+    ],
+)
+def test_labels_around_the_article_do_not_hide_it(page):
+    rng = random.Random(2)
+    texts = [sentence(rng, 30) for _ in range(3)]
+    pages = [page.format(t) for t in texts]
+    for sample in (pages, pages[:1]):
+        element = wrappers.article_element(wrappers.infer(sample), len(sample))
+        assert [wrappers.article_text(p, element) for p in pages] == texts
+
+
 def test_wrapper_has_slots_options_and_groups():
     pages = ["<ul><li>a</li><li>b</li></ul><p>x</p>", "<ul><li>c</li></ul><h1>new</h1><p>x</p>"]
     items = {(i.token.kind, i.token.value): i for i in wrappers.infer(pages)}
