@@ -4,7 +4,9 @@ Each function runs its job to completion and returns the resulting table; the
 results equal the batch cleaning and reports over the whole raw table.  A job
 keeps its state under the session's shared checkpoint folder, in a folder of its
 own for each input, so a later run continues from there and the three streamed
-tables share one stream.
+tables share one stream.  A stream knows its files by path and translates only
+when rows arrive, so it starts afresh when the single file it reads is replaced or
+the translations change.
 """
 
 from __future__ import annotations
@@ -12,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.plans.cleaning import CLEAN_SALES_SQL
+from salescast.plans.loading import table_fingerprint
 from salescast.plans.reporting import MAKE_MONTHLY_TOTALS_SQL, TOP_MAKES_REPORT_SQL
-from salescast.sources.storage import job_dir
+from salescast.sources.storage import file_version, job_dir
 from salescast.sources.tables import RAW_SALES, read_make_translations, read_raw_sales, table_path
 from salescast.streaming.clean_stream import read_sink, run_clean_stream
 from salescast.streaming.incremental import clean_from_ledger, merge_daily_batches
@@ -26,12 +29,10 @@ INCREMENTAL_CLEAN_MERGE_SQL = CLEAN_SALES_SQL
 
 
 def _stream(spark: SparkSession, base_dir: str):
-    return run_clean_stream(
-        spark,
-        table_path(base_dir, RAW_SALES),
-        read_make_translations(spark, base_dir),
-        job_dir(spark, "clean-stream", base_dir),
-    )
+    raw_path = table_path(base_dir, RAW_SALES)
+    translations = read_make_translations(spark, base_dir)
+    versions = file_version(spark, raw_path), str(table_fingerprint(translations))
+    return run_clean_stream(spark, raw_path, translations, job_dir(spark, "clean-stream", base_dir, *versions))
 
 
 def streaming_clean_sales(spark: SparkSession, base_dir: str) -> DataFrame:

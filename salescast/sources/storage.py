@@ -74,6 +74,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """Changes when the file at ``path`` is written anew; empty for a folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    return "" if status.isDirectory() else f"{status.getModificationTime()} {status.getLen()}"
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it is absent)."""
     if not path_exists(spark, path):

@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from salescast.operators import clean as C
 from salescast.operators import insights as I
-from salescast.sources.tables import read_make_translations, read_raw_sales
+from salescast.plans.upkeep import streaming_clean_sales
+from salescast.sources.tables import MAKE_TRANSLATIONS, RAW_SALES, read_make_translations, read_raw_sales, table_path
 from salescast.streaming.clean_stream import read_sink, run_clean_stream
 from salescast.streaming.incremental import clean_from_ledger, load_days, merge_daily_batches
 from tests.conftest import normalise_rows
@@ -49,6 +51,16 @@ def test_stream_restarts_and_equals_batch(spark, small_dir):
     assert len(again.records()) == 2
 
 
+def test_stream_reads_replaced_tables(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="replaced-")
+    raw, lookup = (pq.read_table(table_path(small_dir, name)) for name in (RAW_SALES, MAKE_TRANSLATIONS))
+    for sales, names in ((raw[: len(raw) // 2], lookup), (raw, lookup), (raw, lookup[: len(lookup) // 2])):
+        pq.write_table(sales, table_path(folder, RAW_SALES))
+        pq.write_table(names, table_path(folder, MAKE_TRANSLATIONS))
+        wanted = C.clean_sales(read_raw_sales(spark, folder), read_make_translations(spark, folder))
+        assert rows(streaming_clean_sales(spark, folder)) == rows(wanted)
+
+
 def test_incremental_merge_resumes_and_equals_batch(spark, small_dir):
     raw = read_raw_sales(spark, small_dir)
     translations = read_make_translations(spark, small_dir)
