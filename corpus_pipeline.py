@@ -43,11 +43,19 @@ def without_copied_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest doc_id."""
+    """Keep one document of each group of near copies, the one with the smallest doc_id.
+
+    Of rows with the same doc_id and text, or the same text and no doc_id, one stays.
+    """
     groups = near_duplicate_groups(spark, docs)
-    dropped = groups.where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    same = docs["doc_id"].eqNullSafe(dropped["_id"]) & (F.xxhash64(docs["text"]) == dropped["_key"])
-    return docs.join(dropped, same, "left_anti")
+    copies = groups.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
+        F.first("kept").alias("kept"), F.count("*").alias("rows")
+    )
+    copies = copies.where("not kept or rows > 1 and _key <> xxhash64(cast(null as string))")
+    copies = materialize(copies, spark, "copies")
+    same = docs["doc_id"].eqNullSafe(copies["_id"]) & (F.xxhash64(docs["text"]) == copies["_key"])
+    repeated = docs.join(copies.where("kept"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(copies, same, "left_anti").unionByName(repeated)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

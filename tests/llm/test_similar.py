@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from salescast.llm.components import connected_components
 from salescast.llm.contamination import contaminated_documents
 from salescast.llm.near_duplicates import band_count, least_matches, near_duplicate_groups
@@ -42,6 +43,16 @@ def test_near_copies(spark):
     assert sorted((tuple(r)[:4] for r in got), key=repr) == sorted(wanted, key=repr)
 
 
+def test_one_row_of_equal_rows_stays(spark):
+    rng = random.Random(3)
+    a, b, c = (sentence(rng, 40) for _ in range(3))
+    rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (None, c), (3, None), (3, None)]
+    table = spark.createDataFrame([(*r, "n", "p", "s") for r in rows], SCHEMA)
+    left = corpus_pipeline.without_near_copies(spark, table, "").collect()
+    wanted = [(1, a), (None, b), (None, c), (3, None), (3, None)]
+    assert sorted(((r.doc_id, r.text) for r in left), key=repr) == sorted(wanted, key=repr)
+
+
 def test_crowd_of_near_copies(spark):
     """Copies of one text with ever more words replaced: some chains of links, some strays."""
     rng = random.Random(3)
