@@ -25,14 +25,16 @@ FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099,
 
 PATTERN = re.compile(
     r"(?<![\w.])(?:"
-    r"(?P<card>[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\2[0-9]{4}\2[0-9]{4})"
+    r"(?P<card>[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{4}([ -])[0-9]{6}\3[0-9]{5})"
     r"|(?P<date>(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./](?:19|20)[0-9]{2})"
     r"|(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})"
     r"|(?P<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.[0-9]))"
-    r"|(?P<phone>(?:(?<!\+)1[ .-])?[2-9][0-9]{2}[ .-][2-9][0-9]{2}[ .-][0-9]{4})"
-    r")(?![\w-])"
-    r"|(?P<area>(?:\+1 ?)?\([2-9][0-9]{2}\) ?[2-9][0-9]{2}[ .-][0-9]{4})(?![\w-])"
+    r"|(?P<phone>(?:(?<!\+)1[ .-])?[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4})"
+    r")(?:(?![\w-])|(?<=-[0-9]{2})(?=T[0-9]{2}:))"  # a date may be followed by a time
+    r"|(?P<area>(?:\+1 ?)?\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4})(?![\w-])"
+    r"|(?<![\w+])(?P<abroad>\+[1-9](?:[ .-]?\(?[0-9]\)?){7,14})(?![\w-]|\.[0-9])"
 )
+COUNTRY = re.compile("[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}")
 EMAIL = re.compile(r"[A-Za-z0-9](?:[A-Za-z0-9._%+-]{0,62}[A-Za-z0-9])?@(?=[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})")
 KINDS = ("card", "date", "ssn", "ip", "phone", "email")
 
@@ -116,7 +118,14 @@ def _ip(found: str, key: bytes, back: bool) -> str | None:
 
 
 def _phone(found: str, key: bytes, back: bool) -> str:
+    """Numbers with an area or office below 200, which no line has, stay so."""
     digits = re.sub("[^0-9]", "", found)
+    if min(digits[-10], digits[-7]) < "2":
+        own = digits[-10:]
+        while True:
+            own = str(permuted(int(own), 10**10, key, "unused phone", back)).zfill(10)
+            if min(own[0], own[3]) < "2":
+                return _refill(found, digits[:-10] + own)
     area, office, line = int(digits[-10:-7]), int(digits[-7:-4]), int(digits[-4:])
     value = permuted(((area - 200) * 800 + office - 200) * 10_000 + line, 800 * 800 * 10_000, key, "phone", back)
     value, line = divmod(value, 10_000)
@@ -124,6 +133,17 @@ def _phone(found: str, key: bytes, back: bool) -> str:
     return _refill(found, f"{digits[:-10]}{area + 200}{office + 200}{line:04}")
 
 
+def _abroad(found: str, key: bytes, back: bool) -> str:
+    """All digits after the country's."""
+    digits = re.sub("[^0-9]", "", found)
+    country = COUNTRY.match(digits)[0]
+    if country == "1" and len(digits) == 11:
+        return _phone(found, key, back)
+    n = len(digits) - len(country)
+    own = permuted(int(digits[len(country) :]), 10**n, key, f"phone {country}", back)
+    return _refill(found, country + str(own).zfill(n))
+
+
 def _email(found: str, key: bytes, back: bool) -> str:
     """The name before the @, each character replaced by one of its class."""
     classes = [next((c for c in (string.digits, string.ascii_lowercase, string.ascii_uppercase) if x in c), x) for x in found]
@@ -139,7 +159,7 @@ def _email(found: str, key: bytes, back: bool) -> str:
     return "".join(reversed(out))
 
 
-_REPLACE = {"card": _card, "date": _date, "ssn": _ssn, "ip": _ip, "phone": _phone, "area": _phone}
+_REPLACE = {"card": _card, "date": _date, "ssn": _ssn, "ip": _ip, "phone": _phone, "area": _phone, "abroad": _abroad}
 
 
 def pseudonymous(text: str, key: bytes, back: bool = False) -> tuple[str, dict[str, int]]:
@@ -150,7 +170,7 @@ def pseudonymous(text: str, key: bytes, back: bool = False) -> tuple[str, dict[s
         new = _REPLACE[match.lastgroup](match[0], key, back)
         if new is None:
             return match[0]
-        counts["phone" if match.lastgroup == "area" else match.lastgroup] += 1
+        counts["phone" if match.lastgroup in ("area", "abroad") else match.lastgroup] += 1
         return new
 
     def name(match: re.Match) -> str:

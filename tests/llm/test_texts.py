@@ -98,6 +98,20 @@ def test_pseudonyms_keep_formats():
     assert pseudonyms.pseudonymous(plain, KEY)[0] == plain
 
 
+def test_pseudonyms_of_further_forms():
+    # numbers made up for the test
+    values = ["+1 (017) 555-7713", "(917) 155-7713", "017-555-7713", "+12125551234", "+49 30 1234567", "+44 (0)20 7946 0958"]
+    values += ["+353 1 234 5678", "3782 822463 10005", "2021-03-04T12:00"]
+    for value in values:
+        text = f"at {value} 10.0.0.1, 2"
+        new, counts = pseudonyms.pseudonymous(text, KEY)
+        assert sum(counts.values()) == 2
+        assert value[:10] not in new and "10.0.0.1" not in new
+        assert pseudonyms.pseudonymous(new, KEY, back=True)[0] == text
+    same = pseudonyms.pseudonymous("+12125551234 212-555-1234", KEY)[0].split()
+    assert same[0][2:] == same[1].replace("-", "")
+
+
 def test_pseudonyms_link_documents(spark):
     rows = [(1, "pay 4111111111111111", "", "", ""), (2, "4111111111111111$", "", "", ""), (None, None, "", "", "")]
     got = {r.doc_id: r for r in pseudonyms.with_pseudonyms(spark.createDataFrame(rows, SCHEMA), KEY).collect()}
