@@ -42,14 +42,20 @@ def title_case(col: Column | str) -> Column:
 
 
 def csv_fields(line: Column, delimiter: str) -> Column:
-    """Split one CSV line into its raw fields, honouring double-quote quoting.
+    """Split one CSV line into its raw fields, read from left to right.
 
-    A delimiter counts only when an even number of quote characters follows it
-    on the line, i.e. when it is outside a quoted field.  Trailing empty fields
-    are kept.  Fields still carry their quotes; see ``csv_unquote``.
+    A field that starts with a double quote goes on to its closing quote, whatever
+    delimiters lie between, or to the end of the line if there is none.  Quotes
+    elsewhere are ordinary characters.  Trailing empty fields are kept.  Fields
+    still carry their quotes; see ``csv_unquote``.
     """
-    pattern = delimiter_pattern(delimiter) + r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
-    return F.split(line, pattern, -1)
+    mark = delimiter_pattern(delimiter)
+    field = rf'{QUOTED}(?:"[^{mark}]*+|\z)|[^{mark}]*+'
+    return F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(f"{mark}({field})"), F.lit(1))
+
+
+# An opening quote and the text after it, up to the first quote that is not doubled.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
 
 
 def delimiter_pattern(delimiter: str) -> str:
@@ -58,11 +64,14 @@ def delimiter_pattern(delimiter: str) -> str:
 
 
 def csv_unquote(field: Column) -> Column:
-    """Strip the quotes of a quoted field and turn each doubled quote into one."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    """Strip the quotes of a quoted field and turn each doubled quote in it into one.
+
+    Text between the closing quote and the delimiter is kept as it is."""
+    inner = F.regexp_extract(field, f"^{QUOTED}", 0)
+    rest = field.substr(F.length(inner) + 2, F.length(field))
     return F.when(
-        quoted,
-        F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')),
+        field.startswith('"'),
+        F.concat(F.replace(inner.substr(F.lit(2), F.length(inner)), F.lit('""'), F.lit('"')), rest),
     ).otherwise(field)
 
 

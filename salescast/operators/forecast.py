@@ -209,29 +209,25 @@ def stump_backtest(
 
 
 def predict_with_models(
-    modelled: DataFrame, models: DataFrame, keys: tuple[str, ...] = SERIES_KEYS
+    modelled: DataFrame,
+    models: DataFrame,
+    keys: tuple[str, ...] = SERIES_KEYS,
+    columns: tuple[str, ...] = (*SERIES_KEYS, "Year_Month", "Units_Sold", "Split"),
 ) -> DataFrame:
-    """Score rows (with time features) with the stored winning models.
+    """Score rows (with time features) with the stored winning models; returns
+    ``columns`` of the rows and ``Predicted_Units_Sold``.
 
     Rows and models meet per series through ``cogroup``, so each model's tree
     arrays travel once per series rather than once per row.  Series without
     a stored model produce no rows.
     """
-    schema = T.StructType(
-        [T.StructField(k, T.StringType()) for k in keys]
-        + [
-            T.StructField("Year_Month", T.DateType()),
-            T.StructField("Units_Sold", T.LongType()),
-            T.StructField("Split", T.StringType()),
-            T.StructField("Predicted_Units_Sold", T.DoubleType()),
-        ]
-    )
-    keys = tuple(keys)
+    keys, columns = tuple(keys), tuple(columns)
+    schema = T.StructType([modelled.schema[c] for c in columns]).add("Predicted_Units_Sold", T.DoubleType())
 
     def fn(rows: pd.DataFrame, model_rows: pd.DataFrame) -> pd.DataFrame:
-        return series_fit.predict_frame(rows, model_rows, keys)
+        return series_fit.predict_frame(rows, model_rows, columns)
 
-    cols = [*keys, "Year_Month", "Units_Sold", *series_fit.FEATURES, "Split"]
+    cols = dict.fromkeys([*keys, *columns, *series_fit.FEATURES])
     return modelled.select(*cols).groupBy(*keys).cogroup(models.groupBy(*keys)).applyInPandas(fn, schema)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescast.functions import growth_pct, month_label
+from salescast.operators.clean import dated
 
 
 def top_totals(clean: DataFrame, key: str = "Make", k: int = 10) -> DataFrame:
@@ -83,3 +84,27 @@ def top_growth(growth: DataFrame, key: str = "Make", k: int = 10) -> DataFrame:
     return growth.orderBy(
         F.col("growth_pct").desc_nulls_last(), F.col(key).asc_nulls_first(), F.col("ym").asc_nulls_first()
     ).limit(k)
+
+
+def yearly_shares(clean: DataFrame, key: str = "Make") -> DataFrame:
+    """Units of each key and calendar year, their share of the year's total, and the
+    key's place in it (equal units share a place).  Rows without a month are left out."""
+    year = Window.partitionBy("Year")
+    units = dated(clean).groupBy(F.year("Year_Month").cast("long").alias("Year"), key).agg(
+        F.sum("Units_Sold").cast("long").alias("units")
+    )
+    return units.withColumn("share", F.col("units") / F.sum("units").over(year)).withColumn(
+        "place", F.rank().over(year.orderBy(F.col("units").desc())).cast("long")
+    )
+
+
+def implausible_units(clean: DataFrame, keys: tuple[str, ...] = ("Make", "Body_Type"), times: int = 20) -> DataFrame:
+    """Clean rows with at least ``times`` the median units of their series, and that ratio.
+
+    The median is exact; it counts every row of the series, those without a month
+    too.  After cleaning, a series is small enough for one window."""
+    typical = F.median("Units_Sold").over(Window.partitionBy(*keys))
+    rows = clean.select(*keys, "Year_Month", "Units_Sold", typical.alias("typical_units"))
+    return rows.where(F.col("Units_Sold") >= times * F.col("typical_units")).withColumn(
+        "ratio", F.col("Units_Sold") / F.col("typical_units")
+    )

@@ -250,9 +250,9 @@ def model_from_row(row) -> BoostedTrees:
     )
 
 
-def predict_frame(rows: pd.DataFrame, models: pd.DataFrame, keys: tuple[str, ...]) -> pd.DataFrame:
+def predict_frame(rows: pd.DataFrame, models: pd.DataFrame, columns: tuple[str, ...]) -> pd.DataFrame:
     """Predict one series' rows with its stored model (none: no rows out)."""
-    out = rows[list(keys) + ["Year_Month", "Units_Sold", "Split"]].copy()
+    out = rows[list(columns)].copy()
     if models.empty or rows.empty:
         return out.iloc[0:0].assign(Predicted_Units_Sold=pd.Series(dtype=float))
     model = model_from_row(models.iloc[0])

@@ -2,7 +2,8 @@
 
 ``load_raw_csv_files`` stores the rows of the ``raw_csv_lines`` table and
 ``csv_file_dialects`` describes its files; ``clean_sales_from_csv`` applies the
-cleaning rules to the loaded rows.  ``write_csv_load`` is the job that stores the parsed
+cleaning rules to the loaded rows, and ``clean_csv_folder`` does both for a folder
+of CSV files, again and again into the same place.  ``write_csv_load`` is the job that stores the parsed
 rows, a verified copy and the per-file report, and names rejected files.
 """
 
@@ -18,6 +19,7 @@ from salescast.operators import clean as C
 from salescast.plans.cleaning import write_clean_sales
 from salescast.sources import csv_lines as L
 from salescast.sources.csv_files import write_csv
+from salescast.sources.stages import replace_stage
 from salescast.sources.storage import materialize, save_table, scratch_dir
 from salescast.sources.tables import read_make_translations, read_raw_csv_lines
 
@@ -47,6 +49,18 @@ def clean_sales_from_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(paths["clean_sales"]).select(*C.CLEAN_COLUMNS)
 
 
+def clean_csv_folder(spark: SparkSession, folder: str, translations: DataFrame, out: str) -> None:
+    """Clean all CSV files in ``folder`` and save the result as the CSV stage ``out``.
+
+    A later run replaces what this one saved; ``load_stage`` reads it back with its
+    month as a date.  Rejected files are named in the log."""
+    loaded = write_csv_load(L.folder_lines(spark, folder), scratch_dir(spark, "csv-load"))
+    raw = spark.read.parquet(loaded["raw_sales"])
+    paths = write_clean_sales(raw, translations, scratch_dir(spark, "csv-clean-sales"), export=False, quarantine=False)
+    clean = spark.read.parquet(paths["clean_sales"]).select(*C.CLEAN_COLUMNS)
+    replace_stage(clean, out, order_by=("Make", "Body_Type", "Year_Month"), as_csv=True)
+
+
 def table_fingerprint(df: DataFrame) -> tuple[int, int]:
     """Row count and an order-independent content checksum of ``df``."""
     row = df.agg(

@@ -130,6 +130,11 @@ def model_vs_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.against_baseline(backtest_predictions(spark, base_dir))
 
 
+def forecast_interval_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per series, the share of Test rows within its largest Validation error of the forecast."""
+    return E.interval_coverage(backtest_predictions(spark, base_dir))
+
+
 def rescored_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the winning model of every series, read the stored models back
     and predict every modelled row from them: the predictions a later scoring
@@ -182,13 +187,3 @@ def write_forecast_outputs(fitted: DataFrame, out_dir: str) -> dict[str, str]:
     best5 = E.best_series(scores, 5).select(*S.SERIES_KEYS)
     save_table(S.split_bands(S.select_series(pred, best5, at_most=5)), paths["chart_bands"])
     return paths
-
-
-def write_forecasts(modelled: DataFrame, out_dir: str, grid: tuple = M.GRID) -> dict[str, str]:
-    """Fit the grid once (stored as ``fit_output``) and write every forecast
-    output of ``write_forecast_outputs`` under ``out_dir``."""
-    spark = modelled.sparkSession
-    fit_path = posixpath.join(out_dir, "fit_output")
-    save_table(M.fit_series_models(modelled, grid), fit_path)
-    paths = write_forecast_outputs(spark.read.parquet(fit_path), out_dir)
-    return {"fit_output": fit_path, **paths}

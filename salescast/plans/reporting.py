@@ -57,6 +57,24 @@ SELECT Make, strftime(Year_Month, '%Y-%m') AS ym, CAST(sum(Units_Sold) AS BIGINT
 FROM clean GROUP BY 1, 2
 """
 
+YEARLY_MARKET_SHARE_SQL = f"""
+WITH {CLEAN_SALES_CTE},
+yearly AS (
+  SELECT year(Year_Month) AS Year, Make, CAST(sum(Units_Sold) AS BIGINT) AS units
+  FROM clean WHERE Year_Month IS NOT NULL GROUP BY 1, 2
+)
+SELECT Year, Make, units, units / (SELECT sum(units) FROM yearly t WHERE t.Year = y.Year) AS share,
+       1 + (SELECT count(*) FROM yearly t WHERE t.Year = y.Year AND t.units > y.units) AS place
+FROM yearly y
+"""
+
+IMPLAUSIBLE_UNIT_ROWS_SQL = f"""
+WITH {CLEAN_SALES_CTE},
+typical AS (SELECT Make, Body_Type, median(Units_Sold) AS typical_units FROM clean GROUP BY 1, 2)
+SELECT Make, Body_Type, Year_Month, Units_Sold, typical_units, Units_Sold / typical_units AS ratio
+FROM clean JOIN typical USING (Make, Body_Type) WHERE Units_Sold >= 20 * typical_units
+"""
+
 BODY_TYPE_MONTHLY_TOTALS_SQL = f"""
 WITH {CLEAN_SALES_CTE}
 SELECT Body_Type, strftime(Year_Month, '%Y-%m') AS ym, CAST(sum(Units_Sold) AS BIGINT) AS monthly_units
@@ -149,6 +167,16 @@ def make_growth_top10(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.top_growth(make_monthly_growth(spark, base_dir), "Make", 10)
 
 
+def yearly_market_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each make's share of a calendar year's units and its place among the makes."""
+    return I.yearly_shares(clean_sales_table(spark, base_dir))
+
+
+def implausible_unit_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean rows at least 20 times above their series' median, likely errors that cleaning kept."""
+    return I.implausible_units(clean_sales_table(spark, base_dir))
+
+
 def raw_shape(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row and column count of the raw table."""
     return PR.table_shape(read_raw_sales(spark, base_dir))

@@ -24,14 +24,34 @@ is small and shuffles it otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.functions import csv_fields, csv_unquote, null_if_token, title_case
+from salescast.sources.storage import materialize
 
 REQUIRED_COLUMNS = ("Make", "Body_Type", "Year_Month", "Units_Sold")
 
 
+def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files in ``folder`` as ``file_name``, ``line_no`` and ``line``.
+
+    Lines end in LF or CRLF; their other bytes are unchanged.  They are stored once,
+    so that every later step reads the same table.  A large file is read in
+    blocks by several tasks: ``line_no`` is 1 for its header and tells the other
+    lines apart, without counting them."""
+    at = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    value = F.col("value").cast("binary")
+    line = F.when(F.endswith(value, F.lit(b"\r")), F.substr(value, F.lit(1), F.octet_length(value) - 1)).otherwise(value)
+    lines = spark.read.option("lineSep", "\n").text(folder).select(
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"), at.alias("at"), line.alias("line")
+    )
+    lines = materialize(lines, spark, "csv-lines")
+    first = lines.groupBy("file_name").agg(F.min("at").alias("first"))
+    number = F.when(F.col("at") == F.col("first"), 1).otherwise(F.col("at.col2") + 2)
+    return lines.join(first, "file_name").select("file_name", number.alias("line_no"), "line")
+
+
 def _decode(line: Column, utf8: Column) -> Column:
     return F.when(utf8, F.decode(line, "UTF-8")).otherwise(F.decode(line, "ISO-8859-1"))
 

@@ -24,6 +24,8 @@ UNORDERED = [
     (reporting.make_monthly_totals, reporting.MAKE_MONTHLY_TOTALS_SQL),
     (reporting.body_type_monthly_totals, reporting.BODY_TYPE_MONTHLY_TOTALS_SQL),
     (reporting.make_monthly_growth, reporting.MAKE_MONTHLY_GROWTH_SQL),
+    (reporting.yearly_market_share, reporting.YEARLY_MARKET_SHARE_SQL),
+    (reporting.implausible_unit_rows, reporting.IMPLAUSIBLE_UNIT_ROWS_SQL),
     (series_prep.eligible_series, series_prep.ELIGIBLE_SERIES_SQL),
     (series_prep.chronological_split, series_prep.CHRONOLOGICAL_SPLIT_SQL),
     (series_prep.time_features_per_series, series_prep.TIME_FEATURES_PER_SERIES_SQL),

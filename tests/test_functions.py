@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import csv
+import random
+
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from salescast.functions import (
@@ -101,6 +105,16 @@ def test_title_case(spark):
     assert {r.h: r.t for r in df.select("h", title_case(F.col("h")).alias("t")).collect()} == cases
 
 
+@pytest.mark.parametrize("delimiter", [",", ";", "|"])
+def test_stray_quotes_split_like_the_csv_module(spark, delimiter):
+    rng = random.Random(6)
+    lines = ["".join(rng.choice(['"', '"', delimiter, delimiter, "a", " ", "é"]) for _ in range(rng.randint(0, 14))) for _ in range(900)]
+    table = spark.createDataFrame([(x,) for x in lines if x], "line string")
+    got = table.select("line", F.transform(csv_fields(F.col("line"), delimiter), csv_unquote).alias("f")).collect()
+    for row in got:
+        assert row.f == next(csv.reader([row.line], delimiter=delimiter)), row.line
+
+
 def test_csv_fields(spark):
     cases = [
         ("a,b,c", ",", ["a", "b", "c"]),
