@@ -28,13 +28,13 @@ from pyspark.sql.utils import AnalysisException
 from salescast.operators import forecast as M
 from salescast.operators import series as S
 from salescast.plans.cleaning import write_clean_sales
-from salescast.plans.loading import table_fingerprint, write_csv_load, write_verified_copy
+from salescast.plans.loading import write_csv_load, write_verified_copy
 from salescast.plans.modelling import write_forecast_outputs
 from salescast.plans.reporting import write_reports
 from salescast.plans.series_prep import splits_of, write_feature_table, write_series_summary
 from salescast.sources.csv_files import read_csv, require_columns
 from salescast.sources.csv_lines import REQUIRED_COLUMNS
-from salescast.sources.storage import job_dir, list_dir, path_exists, save_table
+from salescast.sources.storage import job_dir, list_dir, path_exists, save_table, table_fingerprint
 from salescast.sources.tables import RAW_CSV_LINES, read_make_translations, read_raw_csv_lines
 
 # Series-hash chunks of the fit; each is one resumable unit of work.

@@ -20,7 +20,7 @@ from salescast.plans.cleaning import write_clean_sales
 from salescast.sources import csv_lines as L
 from salescast.sources.csv_files import write_csv
 from salescast.sources.stages import replace_stage
-from salescast.sources.storage import materialize, save_table, scratch_dir
+from salescast.sources.storage import materialize, save_table, scratch_dir, table_fingerprint
 from salescast.sources.tables import read_make_translations, read_raw_csv_lines
 
 log = logging.getLogger(__name__)
@@ -61,15 +61,6 @@ def clean_csv_folder(spark: SparkSession, folder: str, translations: DataFrame,
     replace_stage(clean, out, order_by=("Make", "Body_Type", "Year_Month"), as_csv=True)
 
 
-def table_fingerprint(df: DataFrame) -> tuple[int, int]:
-    """Row count and an order-independent content checksum of ``df``."""
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")), F.lit(0)).alias("h"),
-    ).first()
-    return int(row["n"]), int(row["h"])
-
-
 def write_csv_load(lines: DataFrame, out_dir: str) -> dict[str, str]:
     """Load CSV files from their lines and store under ``out_dir``:
 

@@ -14,9 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.plans.cleaning import CLEAN_SALES_SQL
-from salescast.plans.loading import table_fingerprint
 from salescast.plans.reporting import MAKE_MONTHLY_TOTALS_SQL, TOP_MAKES_REPORT_SQL
-from salescast.sources.storage import file_version, job_dir
+from salescast.sources.storage import file_version, job_dir, table_fingerprint
 from salescast.sources.tables import RAW_SALES, read_make_translations, read_raw_sales, table_path
 from salescast.streaming.clean_stream import read_sink, run_clean_stream
 from salescast.streaming.incremental import clean_from_ledger, merge_daily_batches

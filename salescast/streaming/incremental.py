@@ -1,17 +1,18 @@
 """Incremental upkeep of the clean sales table by load day.
 
 Raw rows form one batch for each UTC calendar day of ``Loaded_At``; rows without
-a load time form one more.  The ledger holds a record of every merged day: how
-many rows it had and their checksum.  A run merges the days that are new or have
-changed since, so rows that arrive late for a merged day are not lost, and skips
-all others.
+a load time form one more.  Every merged day has a record of its own in the table
+``days``: its rows, their checksum, and the commit that merged it.  A run merges the
+days that have no record yet and skips all others.
 
 Merging is an upsert with "largest units wins" per deduplication key:
 ``union(state, batches)`` aggregated by key with ``max``.  It gives the same for
 any order and any repetition, so all pending days are merged by one job and
-their records are committed together, with the new state and, when new names
-arrived, the new make dimension.  A run that stops before its commit leaves the
-last one in force.
+their records are committed together with the new state.  The state does not
+tell which day a figure came from; when a merged day has changed or is gone, the
+state is built again from all days, so that corrected figures do not linger.
+The make dimension is rewritten when names arrive or the translations change.  A run
+that stops before its commit leaves the last one in force.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from salescast.functions import utc_day
 from salescast.operators import clean as C
 from salescast.operators import dimension as D
+from salescast.sources.storage import table_fingerprint
 from salescast.streaming.clean_stream import STATE_KEYS, dedup_aggregate
 from salescast.streaming.versioned import Ledger, write_version
 
@@ -57,29 +59,40 @@ def merge_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     return combined.groupBy(*STATE_KEYS).agg(F.max("Units_Sold").alias("Units_Sold"))
 
 
+def merged_days(ledger: Ledger) -> dict[str, tuple[int, str, int]]:
+    """Rows, checksum and commit number of each merged load day, by ISO date."""
+    latest = ledger.latest()
+    rows = ledger.spark.read.parquet(latest["days"]).collect() if latest else []
+    return {r.day: (r.rows, r.checksum, r.merged_by) for r in rows}
+
+
 def merge_daily_batches(raw: DataFrame, translations: DataFrame, state_dir: str) -> Ledger:
-    """Merge every new or changed load day of ``raw`` into the state under
-    ``state_dir``; returns the ledger."""
+    """Bring the state under ``state_dir`` up to date with the load days of ``raw``;
+    returns the ledger."""
     spark: SparkSession = raw.sparkSession
     ledger = Ledger(spark, state_dir)
-    latest = ledger.latest()
-    merged, found = latest["days"] if latest else {}, load_days(raw)
-    pending = [day for day, content in found.items() if merged.get(day) != content]
-    if not pending:
+    latest, merged, found = ledger.latest(), merged_days(ledger), load_days(raw)
+    if any(found.get(day) != [rows, checksum] for day, (rows, checksum, _) in merged.items()):
+        merged = {}
+    pending = sorted(found.keys() - merged.keys())
+    lookup = list(map(str, table_fingerprint(translations)))
+    if latest and not pending and merged and lookup == latest["lookup"]:
         return ledger
     sequence = latest["sequence"] + 1 if latest else 0
-    state = spark.read.parquet(latest["state"]) if latest else None
-    batches = dedup_aggregate(raw.where(_of_days(pending)))
-    state_path = write_version(merge_state(state, batches), ledger.new_data_path("state", sequence))
-    names = spark.read.parquet(state_path).select(F.col("_make").alias("Make")).distinct()
-    # keys are never removed, so the name set grew if and only if its size grew
-    n_names = names.count()
-    dimension_path = latest["dimension"] if latest else None
-    if dimension_path is None or n_names != latest["names"]:
-        path = ledger.new_data_path("make_dimension", sequence)
-        dimension_path = write_version(D.make_dimension(names, translations), path)
-    days = merged | {day: found[day] for day in pending}
-    ledger.commit(sequence, {"days": days, "state": state_path, "dimension": dimension_path, "names": n_names})
+    record = dict(latest) if latest else {}
+    if pending or not merged:
+        state = spark.read.parquet(latest["state"]) if merged else None
+        batches = dedup_aggregate(raw.where(_of_days(pending)) if merged else raw)
+        record["state"] = write_version(merge_state(state, batches), ledger.new_data_path("state", sequence))
+        merged |= {day: (*found[day], sequence) for day in pending}
+        days = spark.createDataFrame([(day, *facts) for day, facts in merged.items()], "day string, rows long, checksum string, merged_by long")
+        record["days"] = write_version(days.coalesce(1), ledger.new_data_path("days", sequence))
+    names = spark.read.parquet(record["state"]).select(F.col("_make").alias("Make")).distinct()
+    known = list(map(str, table_fingerprint(names)))
+    if (known, lookup) != (record.get("names"), record.get("lookup")):
+        dimension = D.make_dimension(names, translations)
+        record["dimension"] = write_version(dimension, ledger.new_data_path("make_dimension", sequence))
+    ledger.commit(sequence, record | {"names": known, "lookup": lookup})
     return ledger
 
 

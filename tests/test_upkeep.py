@@ -13,7 +13,7 @@ from salescast.operators import insights as I
 from salescast.plans.upkeep import streaming_clean_sales
 from salescast.sources.tables import MAKE_TRANSLATIONS, RAW_SALES, read_make_translations, read_raw_sales, table_path
 from salescast.streaming.clean_stream import read_sink, run_clean_stream
-from salescast.streaming.incremental import clean_from_ledger, load_days, merge_daily_batches
+from salescast.streaming.incremental import clean_from_ledger, load_days, merge_daily_batches, merged_days
 from tests.conftest import normalise_rows
 
 
@@ -71,7 +71,8 @@ def test_incremental_merge_resumes_and_equals_batch(spark, small_dir):
     first = merge_daily_batches(early, translations, state)
     assert rows(clean_from_ledger(first, translations)) == rows(C.clean_sales(early, translations))
     ledger = merge_daily_batches(raw, translations, state)
-    assert ledger.latest()["days"] == days
+    assert {day: [n, checksum] for day, (n, checksum, _) in merged_days(ledger).items()} == days
+    assert {by for day, (*_, by) in merged_days(ledger).items() if day <= half} == {0}
     assert rows(clean_from_ledger(ledger, translations)) == rows(C.clean_sales(raw, translations))
     # running again commits nothing new
     assert len(merge_daily_batches(raw, translations, state).records()) == len(ledger.records()) == 2
@@ -87,4 +88,18 @@ def test_rows_that_arrive_later_for_a_merged_day_are_merged(spark):
         raw = spark.createDataFrame(delivered, columns).withColumn("Loaded_At", F.col("Loaded_At").cast("timestamp"))
         ledger = merge_daily_batches(raw, translations, state)
         assert rows(clean_from_ledger(ledger, translations)) == rows(C.clean_sales(raw, translations))
-    assert {day: content[0] for day, content in ledger.latest()["days"].items()} == {"2020-02-01": 2, "none": 2}
+    assert {day: content[0] for day, content in merged_days(ledger).items()} == {"2020-02-01": 2, "none": 2}
+
+
+def test_corrected_figures_and_translations_take_effect(spark):
+    columns = "Make string, Body_Type string, Year_Month string, Units_Sold string, Loaded_At string"
+    state = tempfile.mkdtemp(prefix="merge-")
+    old = [("B", "SUV", "2020-01", "10", "2020-02-01 08:00:00"), ("C", "SUV", "2020-01", "1", "2020-02-02 08:00:00")]
+    corrected = [("B", "SUV", "2020-01", "7", "2020-02-01 08:00:00"), old[1]]
+    steps = [(old, []), (corrected, []), (corrected, [("C", "A")]), (corrected, [("C", "Z"), ("B", "Y")]), (old[1:], []), ([], [])]
+    for step, (delivered, names) in enumerate(steps, 1):
+        raw = spark.createDataFrame(delivered, columns).withColumn("Loaded_At", F.col("Loaded_At").cast("timestamp"))
+        translations = spark.createDataFrame(names, "Make string, Make_English string")
+        ledger = merge_daily_batches(raw, translations, state)
+        assert rows(clean_from_ledger(ledger, translations)) == rows(C.clean_sales(raw, translations))
+        assert len(ledger.records()) == step
