@@ -14,24 +14,37 @@ from collections.abc import Callable
 import numpy as np
 
 
+def sorted_places(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(places, keys) in the order of the keys, none of them negative.
+
+    Where a key and its place fit into 63 bits, they are sorted as one number, which
+    is several times faster than sorting places by their keys."""
+    bits = len(key).bit_length()
+    if int(key.max(initial=0)) >> 63 - bits:
+        order = np.argsort(key)
+        return order, key[order]
+    both = np.sort(key << bits | np.arange(len(key)))
+    return both & (1 << bits) - 1, both >> bits
+
+
 def sorted_suffixes(codes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """(suffixes, heads): positions sorted by their first ``depth`` codes, then by
     position, and which of them differ from the one before in the first depth - 1.
 
     Ranks of prefixes double in length with every sort; the first sort packs as
-    many codes as fit into 64 bits.
+    many codes as fit beside a place.
     """
     n, bits = len(codes), max(1, int(codes.max(initial=0)).bit_length())
-    length = min(depth - 1, 62 // bits)
+    length = min(depth - 1, max(1, (63 - n.bit_length()) // bits))
     padded = np.concatenate([codes.astype(np.int64), np.zeros(depth, dtype=np.int64)])
     key = np.zeros(n, dtype=np.int64)
     for i in range(length):
         key = (key << bits) | padded[i : i + n]
 
     def ranks(key: np.ndarray) -> np.ndarray:
-        order = np.argsort(key)
+        order, key = sorted_places(key)
         rank = np.zeros(n + depth, dtype=np.int64)
-        rank[order] = np.cumsum(np.append(1, key[order][1:] != key[order][:-1]))
+        rank[order] = np.cumsum(np.append(1, key[1:] != key[:-1]))
         return rank
 
     rank = ranks(key)
@@ -138,7 +151,7 @@ def earliest_holders(
         if step > window:  # forget the window's last symbol
             low = head[low]
         symbols = codes[ends[alive] - step]
-        near = np.argsort(symbols * len(codes) + low)
+        near, _ = sorted_places(symbols * len(codes) + low)
         alive, low, symbols = alive[near], low[near], symbols[near]
         low = below[symbols] + ranks.rank(symbols, low)
         if step >= window:
