@@ -52,6 +52,33 @@ def _anchored(values: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, n
     return anchored_stretches(byte_values(values) if values.dtype == np.uint8 else values, window, gram)
 
 
+def _by_bucket(anchors: np.ndarray, owners: np.ndarray, known: np.ndarray, keys: np.ndarray, sure: bool) -> list[tuple]:
+    """A row for each bucket: its anchors text by text, and each text's key and number of anchors."""
+    if not len(anchors):
+        return []
+    bucket = (anchors >> np.uint64(32)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    bucket, anchors, owners, known = bucket[order], anchors[order].astype(np.uint32), owners[order], known[order]
+    cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+    runs = np.flatnonzero(np.append(True, (bucket[1:] != bucket[:-1]) | (owners[1:] != owners[:-1])))
+    counts, texts = np.diff(np.append(runs, len(owners))).astype(np.uint32), keys[owners[runs]]
+    rows = []
+    for a, b in zip(cuts, np.append(cuts[1:], len(bucket))):
+        own = slice(*np.searchsorted(runs, (a, b)))
+        rows.append(
+            (
+                bucket[a],
+                sure,
+                anchors[a:b].tobytes(),
+                texts[own, 0].tobytes(),
+                texts[own, 1].astype(np.uint32).tobytes(),
+                counts[own].tobytes(),
+                np.packbits(known[a:b]).tobytes(),
+            )
+        )
+    return rows
+
+
 def _shared_anchors(texts: DataFrame, symbols: Callable, window: int, gram: int, buckets: int) -> DataFrame:
     """(text_key, text_check, anchor) for the anchors that several distinct texts hold."""
 
@@ -63,31 +90,25 @@ def _shared_anchors(texts: DataFrame, symbols: Callable, window: int, gram: int,
             anchors = np.concatenate([np.zeros(0, np.uint64), *found])
             owners = np.repeat(np.arange(len(batch)), [len(x) for x in found])
             order = np.argsort(anchors, kind="stable")
-            anchors, owners = anchors[order], owners[order]
+            again = np.append(False, anchors[order][1:] == anchors[order][:-1])[: len(anchors)]
             # what texts of this batch share is known; one of them tells the others
-            again = np.append(False, anchors[1:] == anchors[:-1])
-            known = again | np.append(again[1:], False)
-            for rows, sure in ((~again, False), (known, True)):
-                bucket = (anchors[rows] >> np.uint64(32)).astype(np.int64)
-                cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else []
-                parts = zip(
-                    bucket[cuts] if len(bucket) else [],
-                    np.split(anchors[rows].astype(np.uint32), cuts[1:]) if len(bucket) else [],
-                    np.split(owners[rows], cuts[1:]) if len(bucket) else [],
-                    np.split(known[rows], cuts[1:]) if len(bucket) else [],
-                    strict=True,
-                )
+            repeated, known = np.zeros((2, len(anchors)), dtype=bool)
+            repeated[order], known[order] = again, again | np.append(again[1:], False)[: len(anchors)]
+            for rows, sure in ((~repeated, False), (known, True)):
                 yield pd.DataFrame(
-                    [(b, sure, a.tobytes(), keys[o, 0].tobytes(), keys[o, 1].astype(np.uint32).tobytes(), k.tobytes()) for b, a, o, k in parts],
-                    columns=["bucket", "sure", "anchors", "owners", "checks", "known"],
+                    _by_bucket(anchors[rows], owners[rows], known[rows], keys, sure),
+                    columns=["bucket", "sure", "anchors", "owners", "checks", "counts", "known"],
                 )
 
     def match(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         anchors = np.frombuffer(b"".join(group["anchors"]), np.uint32)
-        owners = np.frombuffer(b"".join(group["owners"]), np.int64)
-        checks = np.frombuffer(b"".join(group["checks"]), np.uint32)
+        counts = np.frombuffer(b"".join(group["counts"]), np.uint32)
+        owners = np.repeat(np.frombuffer(b"".join(group["owners"]), np.int64), counts)
+        checks = np.repeat(np.frombuffer(b"".join(group["checks"]), np.uint32), counts)
         if not key[1]:
-            known = np.frombuffer(b"".join(group["known"]), bool)
+            sizes = group["anchors"].str.len() // 4
+            known = [np.unpackbits(np.frombuffer(k, np.uint8), count=n) for k, n in zip(group["known"], sizes)]
+            known = np.concatenate(known).astype(bool)
             order = np.argsort(anchors, kind="stable")
             anchors, owners, checks, known = anchors[order], owners[order], checks[order], known[order]
             again = np.append(False, anchors[1:] == anchors[:-1])
@@ -97,7 +118,7 @@ def _shared_anchors(texts: DataFrame, symbols: Callable, window: int, gram: int,
         return pd.DataFrame({"text_key": owners, "text_check": checks.astype(np.int64), "anchor": full})
 
     packed = texts.select("text_key", "text_check", "text").mapInPandas(
-        collect, "bucket long, sure boolean, anchors binary, owners binary, checks binary, known binary"
+        collect, "bucket long, sure boolean, anchors binary, owners binary, checks binary, counts binary, known binary"
     )
     return packed.groupBy("bucket", "sure").applyInPandas(match, "text_key long, text_check long, anchor long")
 
