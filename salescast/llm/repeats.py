@@ -197,18 +197,37 @@ def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _earlier_runs(shard: pd.DataFrame, index: Callable, window: int, kind: np.dtype) -> pd.DataFrame:
     """Runs of windows of the shard's stretches that start in earlier documents."""
-    distinct = shard.groupby("content", sort=False)["place"].min().sort_values(kind="stable")
-    holders = earliest_holders(index, list(distinct.index), distinct.to_numpy(), window, kind)
-    least = dict(zip(distinct.index, distinct.tolist(), strict=True))
-    earlier = {c: h < p for c, h, p in zip(least, holders, least.values(), strict=True)}
-    rows = []
-    for key, check, place, first, count, _, content in shard.itertuples(index=False):
-        if place > least[content]:
-            rows.append((key, check, first, count))
-        elif earlier[content].any():
-            edges = np.flatnonzero(np.diff(np.concatenate([[False], earlier[content], [False]]).astype(np.int8)))
-            rows += [(key, check, first + a, b - a) for a, b in edges.reshape(-1, 2).tolist()]
-    return pd.DataFrame(rows, columns=["text_key", "text_check", "first", "count"])
+    which, contents = pd.factorize(shard["content"])
+    place, first, count = (shard[c].to_numpy() for c in ("place", "first", "count"))
+    least = np.full(len(contents), NO_ID)
+    np.minimum.at(least, which, place)
+    order = np.argsort(least, kind="stable")
+    holders, sizes = earliest_holders(index, [contents[i] for i in order], least[order], window, kind)
+
+    # runs of earlier windows in each distinct stretch, in the order of the index
+    earlier = holders < np.repeat(least[order], sizes)
+    begin = np.cumsum(sizes) - sizes
+    opens, closes = earlier.copy(), earlier.copy()
+    opens[1:] &= ~earlier[:-1]
+    opens[begin] = earlier[begin]
+    closes[:-1] &= ~earlier[1:]
+    closes[begin + sizes - 1] = earlier[begin + sizes - 1]
+    opens, closes = np.flatnonzero(opens), np.flatnonzero(closes)
+    owner = np.searchsorted(begin, opens, "right") - 1
+    runs = np.bincount(owner, minlength=len(contents))
+
+    # a later copy of a stretch goes whole, the first one loses its runs
+    number = np.empty_like(order)
+    number[order] = np.arange(len(order))
+    later, own = np.flatnonzero(place > least[which]), np.flatnonzero(place == least[which])
+    many = runs[number[which[own]]]
+    run = np.repeat((np.cumsum(runs) - runs)[number[which[own]]] - np.cumsum(many) + many, many) + np.arange(many.sum())
+    own = np.repeat(own, many)
+    out = shard[["text_key", "text_check"]].iloc[np.append(later, own)]
+    return out.assign(
+        first=np.append(first[later], first[own] + opens[run] - begin[owner[run]]),
+        count=np.append(count[later], closes[run] - opens[run] + 1),
+    )
 
 
 def covered(length: int, starts: np.ndarray, counts: np.ndarray, window: int) -> np.ndarray:

@@ -115,8 +115,9 @@ class RunLengthIndex:
 
 def earliest_holders(
     index: Callable, contents: list[bytes], places: np.ndarray, window: int, kind: np.dtype
-) -> list[np.ndarray]:
-    """For each window of each stretch, the smallest place of a stretch holding it.
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of each stretch, the smallest place of a stretch holding it,
+    one stretch after another, and the number of windows in each.
 
     ``contents`` are distinct stretches of at least a window, as arrays of
     ``kind``, in order of their ``places``; ``index`` builds the rank structure.
@@ -156,4 +157,5 @@ def earliest_holders(
         low = below[symbols] + ranks.rank(symbols, low)
         if step >= window:
             holders[ends[alive] - step] = owner[low]
-    return [holders[e - n : e - window + 1] for e, n in zip(ends.tolist(), lengths.tolist(), strict=True)]
+    counts = lengths - window + 1
+    return holders[np.repeat(ends - lengths - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())], counts
