@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -165,3 +166,16 @@ def test_wrapper_has_slots_options_and_groups():
     assert items["open", "h1"].optional
     assert ("text", "") in items
     assert ("text", "x") in items
+
+
+def test_quotes_in_tags_take_no_text():
+    """Markup made up for the test: stray, missing and unclosed quotes."""
+    page = "<p title=Bob's>one two</p><p>three it's</p><p a='x>y' b=\"<i>\">four</p><p class='>five</p> <p x=\"six>seven</p>5 < 6 <br"
+    assert wrappers.article_text(page, ("body", "")) == "one two three it's four five seven 5 < 6"
+
+
+@pytest.mark.parametrize("piece", ["<a b='", '<a b="', "<p title=\"x' ", "<a ", "<!", "<", "='", "<b c=d'e>f"])
+def test_long_pages_take_linear_time(piece):
+    start = time.process_time()
+    wrappers.article_text(piece * (1_000_000 // len(piece)), ("body", ""))
+    assert time.process_time() - start < 20
