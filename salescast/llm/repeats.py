@@ -148,17 +148,24 @@ def earlier_windows(
             batch = batch.sort_values("place", kind="stable")
             seen: dict[bytes, int] = {}
             for at in range(0, len(batch), 512):
-                rows = []
-                for key, check, place, text, anchors in batch.iloc[at : at + 512].itertuples(index=False):
+                rows, found, contents, known = batch.iloc[at : at + 512], [], [], []
+                for place, text, anchors in zip(rows["place"].tolist(), rows["text"], rows["anchors"]):
                     values = symbols(text)
                     first, count, anchor = _anchored(values, window, gram)
                     wanted = np.isin(_reduced(anchor, buckets).astype(np.int64), anchors)
-                    for f, c, a in zip(first[wanted].tolist(), count[wanted].tolist(), anchor[wanted].astype(np.int64).tolist()):
-                        content = values[f : f + c + window - 1].tobytes()
-                        # an earlier text of this batch may hold all of it
-                        known = seen.setdefault(content, place) < place
-                        rows.append((key, check, place, f, c, key if known else a, None if known else content))
-                yield pd.DataFrame(rows, columns=["text_key", "text_check", "place", "first", "count", "anchor", "content"])
+                    wanted = np.stack([first, count, anchor.astype(np.int64)])[:, wanted]
+                    raw, starts = values.tobytes(), wanted[0] * values.itemsize
+                    ends = starts + (wanted[1] + window - 1) * values.itemsize
+                    own = [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+                    # an earlier text of this batch may hold all of it
+                    known += [seen.setdefault(content, place) < place for content in own]
+                    contents += own
+                    found.append(wanted)
+                owner = np.repeat(np.arange(len(rows)), [x.shape[1] for x in found])
+                (first, count, anchor), known = np.hstack(found), np.array(known, dtype=bool)
+                out = rows[["text_key", "text_check", "place"]].iloc[owner].reset_index(drop=True)
+                contents = [None if again else content for content, again in zip(contents, known.tolist())]
+                yield out.assign(first=first, count=count, anchor=np.where(known, out["text_key"], anchor), content=contents)
 
     columns = "text_key long, text_check long, place long, first int, count int, anchor long"
     stretches = texts.join(shared, ["text_key", "text_check"]).select("text_key", "text_check", "place", "text", "anchors")
