@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from salescast.plans import cleaning, modelling, reporting, series_prep
+from salescast.plans import cleaning, history, modelling, reporting, series_prep
 from tests.conftest import assert_matches_sql
 
 UNORDERED = [
@@ -19,6 +19,8 @@ UNORDERED = [
     (cleaning.unreadable_month_rows, cleaning.INVALID_PERIOD_ROWS_SQL),
     (cleaning.unused_make_ids, cleaning.UNUSED_DIMENSION_IDS_SQL),
     (cleaning.make_body_monthly_panel, cleaning.MAKE_BODY_MONTHLY_PANEL_SQL),
+    (history.clean_sales_history, history.CLEAN_SALES_HISTORY_SQL),
+    (history.withdraw_deliveries, history.WITHDRAW_DELIVERIES_SQL),
     (reporting.raw_shape, reporting.RAW_SHAPE_SQL),
     (reporting.raw_exact_duplicates, reporting.RAW_EXACT_DUPLICATES_SQL),
     (reporting.make_monthly_totals, reporting.MAKE_MONTHLY_TOTALS_SQL),

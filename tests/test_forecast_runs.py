@@ -111,3 +111,20 @@ def test_band_around_the_forecast(spark):
     table = spark.createDataFrame(rows, "Make string, Body_Type string, Split string, Units_Sold long, Predicted_Units_Sold double")
     got = sorted(map(tuple, E.interval_coverage(table).collect()))
     assert got == [("A", "SUV", 3.0, 4, 3, 0.75), ("B", "SUV", 0.0, 1, 1, 1.0)]
+
+
+def test_forecasts_from_past_dates(spark):
+    rows = sales({"Flat": 30, "Growing": 40}) + [(3, "Short", "SUV", month(n), 5) for n in range(10, 30)]
+    clean = spark.createDataFrame([*rows, rows[59], (1, "Flat", "SUV", None, 5)], SCHEMA)
+    got = R.rolling_forecasts(clean, [dt.date(2020, 1, 1), dt.date(2021, 1, 1)]).collect()
+    known = spark.createDataFrame([r for r in rows if r[3] < dt.date(2021, 1, 1)], SCHEMA)
+    tests = M.predictions(M.fit_series_models(splits_of(known))).where("Split = 'Test'").collect()
+    wanted = {(r.Make, r.Month): r.Predicted_Units_Sold for r in tests}
+    seen = sorted((r.cut_off.year, r.Make, r.months_ahead) for r in got)
+    assert seen == sorted(
+        [(2020, "Flat", n) for n in range(1, 7)] + [(2020, "Growing", n) for n in [*range(1, 13), 6]] + [(2021, "Growing", n) for n in range(1, 5)]
+    )
+    for r in got:
+        assert r.Year_Month == dt.date(r.cut_off.year, r.months_ahead, 1) and r.Units_Sold == units(r.Make, (r.Year_Month.year - 2018) * 12 + r.Year_Month.month - 1)
+        if r.cut_off.year == 2021:
+            assert r.Predicted_Units_Sold == pytest.approx(wanted.get((r.Make, r.months_ahead), r.Predicted_Units_Sold))
