@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from salescast.operators import clean as C
 from salescast.operators import forecast as M
 from salescast.operators import series as S
-from salescast.plans import modelling
+from salescast.operators.profile import preview
+from salescast.plans import modelling, series_prep
 from salescast.sources.tables import read_make_translations, read_raw_sales
 from tests.conftest import normalise_rows
 
@@ -72,3 +73,13 @@ def test_kernel_row_order_does_not_matter(points):
     grid = [(5, 0.1, 2), (4, 0.05, 3)]
     for m1, m2 in zip(fit_many(x, y, grid), fit_many(x[perm], y[perm], grid)):
         np.testing.assert_allclose(m1.predict(x), m2.predict(x), rtol=1e-9, atol=1e-9)
+
+
+def test_splits_stack_to_the_whole(spark, small_dir):
+    table = series_prep.chronological_split(spark, small_dir).persist()
+    parts = [S.filter_splits(table, (name,)) for name in ("Train", "Validation", "Test")]
+    assert rows(S.union_splits(*parts)) == rows(table)
+    order = ("Make", "Body_Type", "Year_Month", "Units_Sold")
+    wanted = sorted(tuple(r[c] for c in order) for r in table.collect())[:3]
+    assert [tuple(r[c] for c in order) for r in preview(table, 3, order).collect()] == wanted
+    table.unpersist()
