@@ -14,6 +14,7 @@ Everything runs in DataFrame operations.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,20 +26,25 @@ MISS = 1e-6
 BROADCAST_ROWS = 500_000  # of two or three longs each
 
 
-def shingle_hashes(text: Column, size: int = 5) -> Column:
-    """Distinct hashes of the word shingles of a lower-cased text.
+def _of_words(text: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of the words of a lower-cased text, null for a missing one."""
+    # bound as a lambda's variable, the words are split once and not for each shingle
+    words = F.array_remove(F.split(F.lower(text), "[\\x20\\x09-\\x0D]+"), "")
+    return F.when(text.isNotNull(), F.transform(F.array(words), result)[0])
+
 
-    Null for a missing text; empty with fewer words than ``size``.
+def shingle_hashes(text: Column, *sizes: int) -> Column:
+    """Distinct hashes of the word shingles of a lower-cased text, of each of ``sizes``.
+
+    Null for a missing text; empty with fewer words than the smallest size.
     """
-    def of(words: Column) -> Column:
+    def of(words: Column, size: int) -> Column:
         starts = F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - (size - 1))).otherwise(
             F.array().cast("array<int>")
         )
-        return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size))))
+        return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size)))
 
-    # bound as a lambda's variable, the words are split once and not for each shingle
-    words = F.array_remove(F.split(F.lower(text), "[\\x20\\x09-\\x0D]+"), "")
-    return F.when(text.isNotNull(), F.transform(F.array(words), of)[0])
+    return _of_words(text, lambda words: F.array_distinct(F.concat(*(of(words, size) for size in sizes))))
 
 
 def sketch_share(shingles: int, containment: float, miss: float = MISS) -> float:
@@ -53,17 +59,22 @@ def _small(df: DataFrame) -> DataFrame:
 
 
 def contaminated_documents(
-    spark: SparkSession, documents: DataFrame, items: DataFrame, percent: int = 80, size: int = 5
+    spark: SparkSession, documents: DataFrame, items: DataFrame, percent: int = 80, size: int = 5, shortest: int = 1
 ) -> DataFrame:
     """(doc_id, item_id, item_shingles, shared, text_key) for each item found.
 
     An item is found when a document holds ``percent`` of its distinct shingles.
-    Items with fewer words than a shingle are too short to be told from chance
-    and are never found; missing texts hold nothing.  Repeated rows of an item
+    An item with fewer words than ``size`` is one shingle of its own length; items
+    with fewer than ``shortest`` words are left out, as are those without words.
+    Missing texts hold nothing.  Repeated rows of an item
     count once, repeated documents are each reported.  ``text_key`` tells apart
     rows that share a doc_id.
     """
-    items = items.select("item_id", shingle_hashes(F.col("text"), size).alias("wanted")).where(F.size("wanted") > 0)
+    items = items.select("item_id", "text", _of_words(F.col("text"), F.size).alias("words")).where(F.col("words") >= max(1, shortest))
+    short = [r[0] for r in items.where(F.col("words") < size).select("words").distinct().collect()]  # fewer than ``size`` values
+    whole = _of_words(F.col("text"), lambda words: F.array(F.xxhash64(words)))
+    wanted = F.when(F.col("words") < size, whole).otherwise(shingle_hashes(F.col("text"), size))
+    items = items.select("item_id", wanted.alias("wanted"))
     items = materialize(items.distinct().withColumn("item", F.monotonically_increasing_id()), spark, "items")
 
     # one partition of items for each power of two of their size
@@ -76,7 +87,7 @@ def contaminated_documents(
     sketches = items.select("item", F.explode("wanted").alias("hash"), limit.alias("most")).where("hash <= most")
 
     hashes = documents.select(
-        F.xxhash64("text").alias("text_key"), F.explode(shingle_hashes(F.col("text"), size)).alias("hash")
+        F.xxhash64("text").alias("text_key"), F.explode(shingle_hashes(F.col("text"), size, *short)).alias("hash")
     ).where(F.col("hash") <= max([*limits.values(), -(2**63)]))
     candidates = hashes.join(_small(sketches.select("item", "hash")), "hash").select("text_key", "item").distinct()
     candidates = materialize(candidates, spark, "candidates")
@@ -84,7 +95,7 @@ def contaminated_documents(
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     by_text = candidates.groupBy("text_key").agg(F.collect_list("item").alias("items"))
     held = texts.join(_small(by_text) if bounded_rows(candidates, BROADCAST_ROWS) is not None else by_text, "text_key")
-    held = held.select("doc_id", "text_key", "items", shingle_hashes(F.col("text"), size).alias("held"))
+    held = held.select("doc_id", "text_key", "items", shingle_hashes(F.col("text"), size, *short).alias("held"))
     found = held.select("doc_id", "text_key", "held", F.explode("items").alias("item")).join(items, "item")
     shared = F.size(F.array_intersect("wanted", "held"))
     found = found.select("doc_id", "item_id", F.size("wanted").alias("item_shingles"), shared.alias("shared"), "text_key")

@@ -97,8 +97,8 @@ def test_components(spark):
 def test_benchmark_items(spark):
     rng = random.Random(11)
     items = [(i, sentence(rng, n)) for i, n in enumerate((5, 9, 15, 38, 60, 200))]
-    items += [(50, "too short"), (51, None), items[3]]
-    rows = documents()
+    items += [(50, "too short"), (51, None), (52, "Zebra"), (53, " "), items[3]]
+    rows = documents() + [(n, t, "n", "p", "s") for n, t in enumerate(("It is Too\nshort, zebra", "zebra too short", "too  SHORT"), 5_000)]
     for i, (_, text) in enumerate(items[:6]):
         words = text.split()
         rows += [
@@ -109,12 +109,16 @@ def test_benchmark_items(spark):
     table, wanted = spark.createDataFrame(rows, SCHEMA), []
     for doc, text, *_ in rows:
         for item, own in dict(items).items():
-            a, b = _shingles(own, str.lower, False), _shingles(text, str.lower, False)
+            a, b = _shingles(own, str.lower), _shingles(text, str.lower, False)
+            n, words = len(next(iter(a), ())), WORD.findall((text or "").lower())
+            b |= {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
             if a and 100 * len(a & b) >= 80 * len(a):
                 wanted.append((doc, item, len(a), len(a & b)))
     got = contaminated_documents(spark, table, spark.createDataFrame(items, "item_id long, text string"))
-    assert len(wanted) >= 10
+    assert len(wanted) >= 10 and {(5_001, 50), (5_001, 52), (5_002, 50)} <= {w[:2] for w in wanted}
     assert sorted((tuple(r)[:4] for r in got.collect()), key=repr) == sorted(wanted, key=repr)
+    longer = contaminated_documents(spark, table, spark.createDataFrame(items, "item_id long, text string"), shortest=2)
+    assert {r.item_id for r in longer.collect()} == {w[1] for w in wanted} - {52}
 
 
 def test_best_vectors(spark):
