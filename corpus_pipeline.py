@@ -59,8 +59,10 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of ``benchmark``."""
-    found = contaminated_documents(spark, docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+    """Drop the documents that hold an item of ``benchmark``.
+
+    Items of fewer than five words are common speech, which clean documents hold too."""
+    found = contaminated_documents(spark, docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"), shortest=5)
     found = found.select(F.col("text_key").alias("_key")).distinct()
     return docs.join(found, F.xxhash64(docs["text"]) == found["_key"], "left_anti")
 
