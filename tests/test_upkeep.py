@@ -12,7 +12,7 @@ from salescast.operators import clean as C
 from salescast.operators import insights as I
 from salescast.plans.upkeep import streaming_clean_sales
 from salescast.sources.tables import MAKE_TRANSLATIONS, RAW_SALES, read_make_translations, read_raw_sales, table_path
-from salescast.streaming.clean_stream import read_sink, run_clean_stream
+from salescast.streaming.clean_stream import STATE_PARTITIONS, read_sink, run_clean_stream
 from salescast.streaming.incremental import clean_from_ledger, load_days, merge_daily_batches, merged_days
 from tests.conftest import normalise_rows
 
@@ -51,6 +51,21 @@ def test_stream_restarts_and_equals_batch(spark, small_dir):
     assert len(again.records()) == 2
 
 
+def test_stream_tasks_do_not_follow_the_shuffle_partitions(spark, small_dir):
+    work, key = tempfile.mkdtemp(prefix="stream-"), "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, 150)
+    try:
+        ledger = run_clean_stream(spark, table_path(small_dir, RAW_SALES), read_make_translations(spark, small_dir), work)
+        assert spark.conf.get(key) == "150"
+    finally:
+        spark.conf.set(key, before)
+    states = [name for name in os.listdir(os.path.join(work, "checkpoint", "state", "0")) if name.isdigit()]
+    assert len(states) == STATE_PARTITIONS
+    # what is derived from the state is planned adaptively
+    assert len(read_sink(ledger, "clean_sales").inputFiles()) < 10
+
+
 def test_stream_reads_replaced_tables(spark, small_dir):
     folder = tempfile.mkdtemp(prefix="replaced-")
     raw, lookup = (pq.read_table(table_path(small_dir, name)) for name in (RAW_SALES, MAKE_TRANSLATIONS))
