@@ -128,3 +128,14 @@ def test_forecasts_from_past_dates(spark):
         assert r.Year_Month == dt.date(r.cut_off.year, r.months_ahead, 1) and r.Units_Sold == units(r.Make, (r.Year_Month.year - 2018) * 12 + r.Year_Month.month - 1)
         if r.cut_off.year == 2021:
             assert r.Predicted_Units_Sold == pytest.approx(wanted.get((r.Make, r.months_ahead), r.Predicted_Units_Sold))
+
+
+def test_few_series_share_few_fit_tasks(spark):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, 500)
+    try:
+        fitted = M.fit_series_models(splits_of(spark.createDataFrame(sales({"Flat": 20}), SCHEMA)))
+        assert fitted.rdd.getNumPartitions() == 3 * spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set(key, before)
