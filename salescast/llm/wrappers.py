@@ -1,9 +1,10 @@
-"""Main text of web pages through wrappers inferred from pages of one host.
+"""Main text of web pages through wrappers inferred from all pages of one host.
 
-A wrapper is a regular expression without unions over tags and texts.  It starts
-as one page; each further page is aligned with it, and mismatches are resolved:
-texts that differ become slots, pieces that one side lacks become optional, and
-neighbouring copies of a piece become one repeated group.  Slots hold a host's
+A wrapper lists the places where a host's pages hold tags and texts; a place is the
+chain of elements around it.  Pages are aligned place by place: texts that differ
+become slots, places that some pages lack are optional, and places that a page fills
+more than once are repeated.  The order of pages does not matter, so every whole page
+takes part and wrappers of some pages merge into those of all.  Slots hold a host's
 data.  The element that holds the article is the one named so, or else the one
 with most slot text outside menus, forms and the like; every page of the host
 is then read from that element.
@@ -11,22 +12,20 @@ is then read from that element.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from difflib import SequenceMatcher
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.operators.joins import broadcast_if_small
+from salescast.sources.storage import materialize
 
-SAMPLE_PAGES = 8  # of each host, to infer its wrapper from
-SAMPLE_TOKENS = 2_000  # of each of these pages
-LONGEST_GROUP = 12
 MAX_HOSTS = 100_000  # with one short row each, to broadcast
 
 # A quote holds a value together only right behind "=".  What a repetition has taken it
@@ -86,58 +85,57 @@ class Item:
     """A place in a wrapper; a text without a value is a slot."""
 
     token: Token
+    path: tuple[tuple[str, str], ...]  # (name, label) of the elements around it, each once
     optional: bool = False
     repeated: bool = False
     length: int = 0  # of the longest text seen here
 
-    @property
-    def shape(self) -> tuple[str, str]:
-        return (self.token.kind, "" if self.token.kind == "text" else f"{self.token.value} {self.token.label}")
-
 
 def _merged(a: Item, b: Item) -> Item:
-    same = a.token == b.token
-    token = a.token if same or a.token.kind != "text" else Token("text", "")
-    return Item(token, a.optional or b.optional, a.repeated or b.repeated, max(a.length, b.length))
-
-
-def folded(items: list[Item]) -> list[Item]:
-    """``items`` with neighbouring copies of a piece merged into one repeated group."""
-    out: list[Item] = []
-    for item in items:
-        out.append(item)
-        for n in range(1, min(LONGEST_GROUP, len(out) // 2) + 1):
-            one, two = out[-2 * n : -n], out[-n:]
-            if one[0].token.kind == "open" and [i.shape for i in one] == [i.shape for i in two]:
-                out[-2 * n :] = [replace(_merged(a, b), repeated=True) for a, b in zip(one, two, strict=True)]
-                break
-    return out
+    token = a.token if a.token == b.token else Token("text", "")
+    return Item(token, a.path, a.optional or b.optional, a.repeated or b.repeated, max(a.length, b.length))
 
 
-def aligned(wrapper: list[Item], page: list[Item]) -> list[Item]:
-    """The wrapper that also matches ``page``."""
-    out: list[Item] = []
-    matcher = SequenceMatcher(None, [i.shape for i in wrapper], [i.shape for i in page], autojunk=False)
-    for what, a, b, c, d in matcher.get_opcodes():
-        if what == "equal":
-            out += [_merged(x, y) for x, y in zip(wrapper[a:b], page[c:d], strict=True)]
+def places(page: str) -> dict[tuple, Item]:
+    """The wrapper of one page, by place; texts of menus and the like are left out."""
+    found = list(tokens(page))
+    skipped = asides(found, [len(t.value.strip()) if t.kind == "text" else 0 for t in found])
+    out: dict[tuple, Item] = {}
+    path: list[tuple[str, tuple, bool]] = [("", (), False)]  # name, elements so far, in an aside
+    opened: Counter[str] = Counter()
+    for at, token in enumerate(found):
+        name, around, aside = token.value, path[-1][1], path[-1][2]
+        if token.kind == "close":
+            while opened[name]:
+                last = path.pop()[0]
+                opened[last] -= 1
+                if last == name:
+                    break
+            continue
+        if token.kind == "text":
+            if aside or not name.strip():
+                continue
+            item, place = Item(token, around, length=len(name)), ("text", around)
         else:
-            out += [replace(x, optional=True) for x in [*wrapper[a:b], *page[c:d]]]
-    return folded(out)
+            element = (name, token.label)
+            item, place = Item(token, around), (element, around)
+            if name not in VOID:
+                inner = around if element in around else (*around, element)
+                path.append((name, inner, aside or at in skipped))
+                opened[name] += 1
+        out[place] = replace(_merged(out[place], item), repeated=True) if place in out else item
+    return out
 
 
 def infer(pages: list[str]) -> list[Item]:
     """The wrapper of some pages of one host."""
-    wrapper: list[Item] = []
-    for i, page in enumerate(pages):
-        items = []
-        for token in tokens(page):
-            if token.kind != "text" or token.value.strip():
-                items.append(Item(token, length=len(token.value) if token.kind == "text" else 0))
-            if len(items) == SAMPLE_TOKENS:
-                break
-        wrapper = aligned(wrapper, folded(items)) if i else folded(items)
-    return wrapper
+    wrapper: dict[tuple, Item] = {}
+    held: Counter[tuple] = Counter()
+    for page in pages:
+        for place, item in places(page).items():
+            held[place] += 1
+            wrapper[place] = _merged(wrapper[place], item) if place in wrapper else item
+    return [replace(item, optional=held[place] < len(pages)) for place, item in wrapper.items()]
 
 
 def asides(found: list[Token], sizes: list[int], element: tuple[str, str] | None = None) -> set[int]:
@@ -183,29 +181,23 @@ def asides(found: list[Token], sizes: list[int], element: tuple[str, str] | None
 
 def article_element(wrapper: list[Item], pages: int) -> tuple[str, str]:
     """(name, label) of the element that holds the article."""
-    held: dict[tuple[str, str], int] = {}
-    path: list[tuple[int, Token]] = []
-    skipped = asides([i.token for i in wrapper], [i.length for i in wrapper])
-    for at, item in enumerate(wrapper):
-        token = item.token
-        if token.kind == "open" and token.value not in VOID:
-            path.append((at, token))
-        elif token.kind == "close" and any(t.value == token.value for _, t in path):
-            while path.pop()[1].value != token.value:
-                pass
-        elif token.kind == "text" and skipped.isdisjoint(i for i, _ in path) and (pages == 1 or not token.value):
-            for t in {t for _, t in path}:
-                held[t.value, t.label] = held.get((t.value, t.label), 0) + item.length
+    held: Counter[tuple[str, str]] = Counter()
+    depth: dict[tuple[str, str], int] = {}
+    for item in wrapper:
+        if item.token.kind == "text" and (pages == 1 or not item.token.value):
+            for at, element in enumerate(item.path):
+                held[element] += item.length
+                depth[element] = max(at, depth.get(element, 0))
     if not held:
         return "body", ""
     for word in ARTICLE_WORDS:
         named = [k for k in held if k[0] == word or word in re.split(r"[^a-z]+", k[1])]
         if named:
-            return max(named, key=held.get)
+            return max(named, key=lambda k: (held[k], -depth[k], k))
     # the innermost element with most of the text
     most = max(held.values())
     blocks = [k for k, n in held.items() if 2 * n > most and k[0] not in INLINE and k[0] not in ("p", "li", "html")]
-    return blocks[-1] if blocks else ("body", "")
+    return max(blocks, key=lambda k: (depth[k], k)) if blocks else ("body", "")
 
 
 def article_text(page: str | None, element: tuple[str, str]) -> str:
@@ -245,23 +237,44 @@ def article_text(page: str | None, element: tuple[str, str]) -> str:
 def main_texts(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) for each row of ``pages`` (page_id, url, html).
 
-    Wrappers come from at most SAMPLE_PAGES pages of a host, picked by a hash.
+    Wrappers come from all pages of a host.  Tasks infer them from the pages they
+    hold, and places are merged over all tasks before a host's come together.
     Pages without a readable address count as one host.  A missing page has an
     empty text.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^\w+://([^/?#]+)", 1))
     keyed = pages.select("page_id", "url", "html", host.alias("host"))
-    order = Window.partitionBy("host").orderBy(F.xxhash64("page_id", "url"), "page_id", "url")
-    sample = keyed.where("html is not null").select("host", "page_id", "url").withColumn("n", F.row_number().over(order))
-    sample = broadcast_if_small(sample.where(F.col("n") <= SAMPLE_PAGES).drop("n"), MAX_HOSTS)
+
+    def digest(text: str) -> str:
+        return hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).hexdigest() if text else ""
+
+    def partly(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for name, sources in batch.groupby("host")["html"]:
+                distinct = sources.unique().tolist()
+                # the pages themselves, to tell a host of one page from others
+                rows.append((name, None, digest(distinct[0]) if len(distinct) == 1 else "", 0))
+                for item in infer(distinct):
+                    if item.token.kind == "text":
+                        rows.append((name, [f"{e} {label}" for e, label in item.path], digest(item.token.value), item.length))
+            yield pd.DataFrame(rows, columns=["host", "path", "value", "length"])
 
     def wrap(group: pd.DataFrame) -> pd.DataFrame:
-        sources = group.sort_values(["page_id", "url"])["html"].head(SAMPLE_PAGES).tolist()
-        name, label = article_element(infer(sources), len(set(sources)))
+        whole = group["path"].isna()
+        count = 1 if group["value"][whole].all() else 2
+        texts = group[~whole]
+        wrapper = [
+            Item(Token("text", value), tuple(tuple(e.split(" ", 1)) for e in path), length=length)
+            for path, value, length in zip(texts["path"], texts["value"], texts["length"], strict=True)
+        ]
+        name, label = article_element(wrapper, count)
         return pd.DataFrame({"host": [group["host"].iloc[0]], "element": [name], "label": [label]})
 
-    picked = keyed.join(sample, ["host", "page_id", "url"], "left_semi").select("host", "page_id", "url", "html")
-    wrappers = picked.groupBy("host").applyInPandas(wrap, "host string, element string, label string")
+    parts = keyed.where("html is not null").select("host", "html").mapInPandas(partly, "host string, path array<string>, value string, length long")
+    value = F.when(F.min("value") == F.max("value"), F.min("value")).otherwise("")
+    merged = parts.groupBy("host", "path").agg(value.alias("value"), F.max("length").alias("length"))
+    wrappers = materialize(merged.groupBy("host").applyInPandas(wrap, "host string, element string, label string"), spark, "wrappers")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -169,6 +169,17 @@ def test_wrapper_has_slots_options_and_groups():
     assert ("text", "x") in items
 
 
+def test_wrappers_come_from_all_whole_pages(spark):
+    """Most pages of the host are stubs, and the others' texts start late; all are made up for the test."""
+    rng = random.Random(4)
+    stub = "<body><div class=teaser><p>{}</p></div></body>"
+    full = "<body><div class=teaser><p>{}</p></div>" + "<hr>" * 3_000 + "<div class=story><p>{}</p></div></body>"
+    texts = {i: sentence(rng, 200) for i in range(0, 60, 20)}
+    rows = [(i, f"http://a.example.com/{i}", full.format(sentence(rng, 4), texts[i]) if i in texts else stub.format(sentence(rng, 4))) for i in range(60)]
+    got = wrappers.main_texts(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got if r.page_id in texts} == texts
+
+
 def test_quotes_in_tags_take_no_text():
     """Markup made up for the test: stray, missing and unclosed quotes."""
     page = "<p title=Bob's>one two</p><p>three it's</p><p a='x>y' b=\"<i>\">four</p><p class='>five</p> <p x=\"six>seven</p>5 < 6 <br"
