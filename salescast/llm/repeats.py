@@ -8,8 +8,9 @@ The search is exact for all documents and grows with their total length:
 2. The remaining stretches travel to the shard of their anchor, where all copies
    of a window meet.  A stretch that several texts of one partition share
    travels once.
-3. A shard indexes its distinct stretches and streams them through backward
-   search, which tells for every window the first document that holds it.
+3. A shard indexes those of its distinct stretches that have windows in common and
+   streams them through backward search, which tells for every window the first
+   document that holds it.
 
 Exact copies of a text are found by their hash and never searched.  What the
 symbols are and which index is used are up to the caller.
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.llm.anchors import anchored_stretches
-from salescast.llm.windows import earliest_holders
+from salescast.llm.windows import earliest_holders, with_common_windows
 from salescast.llm.words import byte_values
 
 SHARD_SYMBOLS = 1 << 20
@@ -208,7 +209,8 @@ def _earlier_runs(shard: pd.DataFrame, index: Callable, window: int, kind: np.dt
     place, first, count = (shard[c].to_numpy() for c in ("place", "first", "count"))
     least = np.full(len(contents), NO_ID)
     np.minimum.at(least, which, place)
-    order = np.argsort(least, kind="stable")
+    order = np.flatnonzero(with_common_windows(contents, window, kind))
+    order = order[np.argsort(least[order], kind="stable")]
     holders, sizes = earliest_holders(index, [contents[i] for i in order], least[order], window, kind)
 
     # runs of earlier windows in each distinct stretch, in the order of the index
@@ -221,10 +223,11 @@ def _earlier_runs(shard: pd.DataFrame, index: Callable, window: int, kind: np.dt
     closes[begin + sizes - 1] = earlier[begin + sizes - 1]
     opens, closes = np.flatnonzero(opens), np.flatnonzero(closes)
     owner = np.searchsorted(begin, opens, "right") - 1
-    runs = np.bincount(owner, minlength=len(contents))
+    runs = np.bincount(owner, minlength=len(order) + 1)
 
-    # a later copy of a stretch goes whole, the first one loses its runs
-    number = np.empty_like(order)
+    # a later copy of a stretch goes whole, the first one loses its runs; the last
+    # number is for stretches without any
+    number = np.full(len(contents), len(order))
     number[order] = np.arange(len(order))
     later, own = np.flatnonzero(place > least[which]), np.flatnonzero(place == least[which])
     many = runs[number[which[own]]]

@@ -13,6 +13,8 @@ from collections.abc import Callable
 
 import numpy as np
 
+from salescast.llm.words import byte_values, prefix_sums, stretches
+
 
 def sorted_places(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(places, keys) in the order of the keys, none of them negative.
@@ -113,6 +115,26 @@ class RunLengthIndex:
         return np.where(inside, self.before[run] + np.minimum(self.lengths[run], keys - self.keys[run]), 0)
 
 
+def with_common_windows(contents: list[bytes], window: int, kind: np.dtype) -> np.ndarray:
+    """Which stretches have a window that occurs again, there or in another one.
+
+    Windows are compared by part of a fingerprint, so a few stretches may be named
+    without need, but none is missed.
+    """
+    symbols = np.frombuffer(b"".join(contents), kind)
+    lengths = np.array([len(c) for c in contents]) // symbols.itemsize
+    counts = lengths - window + 1
+    owner = np.repeat(np.arange(len(contents)), counts)
+    starts = np.arange(len(owner)) + owner * (window - 1)
+    sums = prefix_sums(byte_values(symbols) if symbols.itemsize == 1 else symbols)
+    prints = stretches(sums, starts, starts + window) >> np.uint64(len(owner).bit_length() + 1)
+    order, prints = sorted_places(prints.astype(np.int64))
+    again = np.flatnonzero(prints[1:] == prints[:-1])
+    common = np.zeros(len(contents), dtype=bool)
+    common[owner[order[again]]] = common[owner[order[again + 1]]] = True
+    return common
+
+
 def earliest_holders(
     index: Callable, contents: list[bytes], places: np.ndarray, window: int, kind: np.dtype
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -122,6 +144,8 @@ def earliest_holders(
     ``contents`` are distinct stretches of at least a window, as arrays of
     ``kind``, in order of their ``places``; ``index`` builds the rank structure.
     """
+    if not contents:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     lengths = np.array([len(c) for c in contents]) // np.dtype(kind).itemsize
     ends = np.cumsum(lengths + 1) - 1  # a code of its own, 0, follows each stretch
     inside = np.ones(ends[-1] + 1, dtype=bool)
@@ -141,21 +165,25 @@ def earliest_holders(
     head = np.flatnonzero(heads)[np.cumsum(heads) - 1]
     owner = np.repeat(places, lengths + 1)[order]
 
-    # All stretches at once, from their last symbols backwards.  They are known to
-    # occur, so the lower end of their interval tells all; kept in its order, they
-    # read the index from left to right.
+    # Pieces of up to ``window`` windows, all at once, from their last symbols backwards.
+    # They are known to occur, so the lower end of their interval tells all; kept in
+    # its order, they read the index from left to right.
+    counts = lengths - window + 1
+    pieces = -(-counts // window)
+    stretch = np.repeat(np.arange(len(lengths)), pieces)
+    behind = window * (np.arange(len(stretch)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    last, sizes = ends[stretch] - behind, np.minimum(lengths[stretch] - behind, 2 * window - 1)
     holders = np.zeros(len(codes), dtype=np.int64)
-    alive, low = np.arange(len(lengths)), np.zeros(len(lengths), dtype=np.int64)
-    for step in range(1, int(lengths.max()) + 1):
-        longer = lengths[alive] >= step
+    alive, low = np.arange(len(sizes)), np.zeros(len(sizes), dtype=np.int64)
+    for step in range(1, int(sizes.max()) + 1):
+        longer = sizes[alive] >= step
         alive, low = alive[longer], low[longer]
         if step > window:  # forget the window's last symbol
             low = head[low]
-        symbols = codes[ends[alive] - step]
+        symbols = codes[last[alive] - step]
         near, _ = sorted_places(symbols * len(codes) + low)
         alive, low, symbols = alive[near], low[near], symbols[near]
         low = below[symbols] + ranks.rank(symbols, low)
         if step >= window:
-            holders[ends[alive] - step] = owner[low]
-    counts = lengths - window + 1
+            holders[last[alive] - step] = owner[low]
     return holders[np.repeat(ends - lengths - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())], counts

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +65,37 @@ def test_ranks_count_symbols(index):
         assert list(index(text).rank(wanted, ends)) == [int((text[:e] == s).sum()) for s, e in zip(wanted, ends)]
 
 
+@pytest.mark.parametrize(("index", "kind"), [(windows.WaveletIndex, np.uint64), (windows.RunLengthIndex, np.uint8)])
+def test_shard_indexes_and_searches_only_what_repeats(index, kind):
+    sizes, searches = [], []
+
+    class Counted(index):
+        def __init__(self, transform):
+            sizes.append(len(transform))
+            super().__init__(transform)
+
+        def rank(self, symbols, ends):
+            searches.append(len(symbols))
+            return super().rank(symbols, ends)
+
+    # made-up symbols: 40 stretches of their own, two with 60 in common, one that
+    # repeats itself for long and one that starts like it
+    rng = np.random.RandomState(5)
+    texts = [rng.randint(0, 200, 80) for _ in range(42)]
+    texts[41][:60] = texts[40][20:]
+    texts += [np.tile([7, 8], 2_000), np.append(np.tile([7, 8], 30), rng.randint(0, 200, 20))]
+
+    def found(numbers):
+        rows = [(i, 0, i, 0, len(texts[i]) - 49, texts[i].astype(kind).tobytes()) for i in numbers]
+        shard = pd.DataFrame(rows, columns=["text_key", "text_check", "place", "first", "count", "content"])
+        out = repeats._earlier_runs(shard, Counted, 50, np.dtype(kind))
+        return sorted(out[["text_key", "first", "count"]].itertuples(index=False, name=None))
+
+    assert found(range(40)) == [] and sizes == []
+    assert found(range(44)) == [(41, 0, 11), (43, 0, 11)]
+    assert sizes == [80 + 80 + 4_000 + 80 + 4] and len(searches) < 2 * 50
+
+
 def test_line_runs(spark):
     marks = ["", "", "--", "", "", "}"]
     texts = [["Read on", *marks, "a"], ["b", "Read on", *marks[:4], "c"], [*marks, "a"], ["d", *marks[2:], "a"], marks, ["e", *marks[:2], "b"]]
